@@ -78,21 +78,6 @@ def name_tokens(norm: str | Column, min_len: int = 4) -> Column:
     return F.filter(F.split(col_(norm), " "), lambda t: F.length(t) >= min_len)
 
 
-def header_to_column(h: str | Column) -> Column:
-    """Staging column name of a raw CSV header.
-
-    Lower-case, accents removed, 'ñ' as 'ni', spaces as '_'.  The two
-    run-together headers of the note year and month get their underscore.
-    """
-    s = F.lower(strip(col_(h)))
-    s = F.regexp_replace(s, "ñ", "ni")
-    s = F.translate(s, "áéíóúüàèìòùâêîôû", "aeiouuaeiouaeiou")
-    s = F.regexp_replace(s, " ", "_")
-    return (F.when(s == "aniopecosa", F.lit("anio_pecosa"))
-             .when(s == "mespecosa", F.lit("mes_pecosa"))
-             .otherwise(s))
-
-
 def key_part(c: str | Column) -> Column:
     """A business-key part: null becomes '' so positions are kept."""
     return F.coalesce(col_(c), F.lit(""))

@@ -57,3 +57,15 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(versions[-1])
+
+
+def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
+    """Stream a Parquet table; a single-file table streams its folder filtered to that file."""
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p = _fs(spark, path)
+    if fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
