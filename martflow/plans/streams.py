@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.plans.refresh import MART_TABLES, latest_mart, read_mart, step_count
 from martflow.session import run_dir
+from martflow.sources.tables import read_table
 from martflow.streaming import audit, ingest
+from martflow.streaming.refresh import run_stream_refresh
 
 
 def ingest_new_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +28,18 @@ def stream_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audit.run_amount_audit(spark, f"{data_dir.rstrip('/')}/dispatch_lines.parquet",
                            f"{base}/report", f"{base}/checkpoint")
     return audit.audit_report(spark, f"{base}/report")
+
+
+def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh driven by the landing stream; returns the row counts of the final mart."""
+    base = run_dir(spark, "stream_mart_refresh")
+    initial = read_mart(spark, data_dir)
+    run_stream_refresh(spark, f"{data_dir.rstrip('/')}/landing_files.parquet",
+                       read_table(spark, data_dir, "facility_master"), initial,
+                       f"{base}/mart", f"{base}/checkpoint")
+    final = latest_mart(spark, f"{base}/mart", initial)
+    out = None
+    for t in MART_TABLES:
+        part = step_count(final[t], t)
+        out = part if out is None else out.unionByName(part)
+    return out
