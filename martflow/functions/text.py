@@ -36,9 +36,24 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Regex class of the same white space, for one-character edge tests.
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE_CHARS) + "]"
+
+
+def is_one_of(c: str | Column, values: list[str]) -> Column:
+    """Exact membership of ``c`` in ``values`` (null when ``c`` is null)."""
+    return col_(c).isin(values)
+
+
 def strip(c: str | Column) -> Column:
-    """Remove Unicode white space from both ends; null stays null."""
-    return F.btrim(col_(c), F.lit(WHITESPACE_CHARS))
+    """Remove Unicode white space from both ends; null stays null.
+
+    Most cells have no white space at their ends, so the trim with a
+    character set only runs when the first or last character is one.
+    """
+    c = col_(c)
+    edge = F.substring(c, 1, 1).rlike(_WS_CLASS) | F.right(c, F.lit(1)).rlike(_WS_CLASS)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def null_tokens(c: str | Column, tokens: list[str] | None = None) -> Column:
@@ -49,7 +64,10 @@ def null_tokens(c: str | Column, tokens: list[str] | None = None) -> Column:
 
 def sanitize(c: str | Column) -> Column:
     """Each CR and each LF becomes one space, then both ends are stripped."""
-    return strip(F.translate(col_(c), "\r\n", "  "))
+    c = col_(c)
+    breaks = F.contains(c, F.lit("\r")) | F.contains(c, F.lit("\n"))
+    spaced = F.replace(F.replace(c, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return strip(F.when(breaks, spaced).otherwise(c))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import parse_dmy, parse_dmy_or_iso
 from martflow.functions.numbers import decimal_or_null, double_or_null, int_or_null, lenient_double
-from martflow.functions.text import NULL_TOKENS, is_blank, null_tokens, sanitize, strip
+from martflow.functions.text import NULL_TOKENS, is_blank, is_one_of, null_tokens, sanitize, strip
 from martflow.schema import DATE_COLUMNS, LINE_ID_COLUMNS, STAGED_COLUMNS, TEXT_DEFAULTS
 
 MISSING_DATE_TOKENS: list[str] = NULL_TOKENS + ["-"]
@@ -27,31 +27,37 @@ def parse_flag(c: str | Column) -> Column:
     return F.when(s == "NO", F.lit(False)).when(s == "SI", F.lit(True))
 
 
+def typed_value(c: str, v: Column) -> Column:
+    """Staged value of column ``c`` from its cleaned text ``v``."""
+    if c in TEXT_DEFAULTS:
+        v = F.coalesce(v, F.lit(TEXT_DEFAULTS[c]))
+    if c in DATE_COLUMNS:
+        v = F.date_format(parse_dmy_or_iso(v), "yyyy-MM-dd")
+    elif c == "anulados":
+        v = parse_flag(v)
+    elif c == "cantidades":
+        v = int_or_null(v, "int")
+    elif c == "precio_unitario":
+        v = decimal_or_null(v, 14, 6)
+    elif c == "total":
+        v = decimal_or_null(v, 16, 2)
+    return v.alias(c)
+
+
 def staged_columns(lines: DataFrame) -> dict[str, Column]:
     """Staged value of each of the 30 kept columns, as expressions over raw lines."""
-    out: dict[str, Column] = {}
-    for c in STAGED_COLUMNS:
-        v = clean_text(c)
-        if c in TEXT_DEFAULTS:
-            v = F.coalesce(v, F.lit(TEXT_DEFAULTS[c]))
-        if c in DATE_COLUMNS:
-            v = F.date_format(parse_dmy_or_iso(v), "yyyy-MM-dd")
-        elif c == "anulados":
-            v = parse_flag(v)
-        elif c == "cantidades":
-            v = int_or_null(v, "int")
-        elif c == "precio_unitario":
-            v = decimal_or_null(v, 14, 6)
-        elif c == "total":
-            v = decimal_or_null(v, 16, 2)
-        out[c] = v.alias(c)
-    return out
+    return {c: typed_value(c, clean_text(c)) for c in STAGED_COLUMNS}
 
 
 def stage_dispatch_extract(lines: DataFrame) -> DataFrame:
-    """The 30-column typed staging rows of raw extract lines, one per line, repeats kept."""
-    cols = staged_columns(lines)
-    return lines.select(*LINE_ID_COLUMNS, *[cols[c] for c in STAGED_COLUMNS])
+    """The 30-column typed staging rows of raw extract lines, one per line, repeats kept.
+
+    Cleaning and typing are two projections: each cleaned cell is computed
+    once and then read by the several tests of its conversion.
+    """
+    cleaned = lines.select(*LINE_ID_COLUMNS, *[clean_text(c).alias(c) for c in STAGED_COLUMNS])
+    return cleaned.select(*LINE_ID_COLUMNS,
+                          *[typed_value(c, F.col(c)) for c in STAGED_COLUMNS])
 
 
 def conversion_null_counts(lines: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def parse_dispatch_dates(lines: DataFrame) -> DataFrame:
     any other value that is not a real d/M/yyyy date is null and rejects the row.
     """
     parsed = {c: parse_dmy(c) for c in DATE_COLUMNS}
-    missing = {c: is_blank(c) | strip(c).isin(MISSING_DATE_TOKENS) for c in DATE_COLUMNS}
+    missing = {c: is_blank(c) | is_one_of(strip(c), MISSING_DATE_TOKENS) for c in DATE_COLUMNS}
     rejected = F.lit(False)
     for c in DATE_COLUMNS:
         rejected = rejected | (~missing[c] & parsed[c].isNull())
@@ -84,7 +90,7 @@ def date_rejects(lines: DataFrame) -> DataFrame:
     """Rejected rows of parse_dispatch_dates, with their raw date values."""
     bad = F.lit(False)
     for c in DATE_COLUMNS:
-        missing = is_blank(c) | strip(c).isin(MISSING_DATE_TOKENS)
+        missing = is_blank(c) | is_one_of(strip(c), MISSING_DATE_TOKENS)
         bad = bad | (~missing & parse_dmy(c).isNull())
     return lines.where(bad).select(*LINE_ID_COLUMNS, *DATE_COLUMNS)
 

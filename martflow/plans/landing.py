@@ -51,9 +51,14 @@ def sanitize_text_columns(df: DataFrame) -> DataFrame:
 
 
 def sanitize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sanitize_text_columns(read_table(spark, data_dir, "dispatch_lines"))
+    return sanitize_text_columns(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
 
 
 SANITIZE_CELLS_SQL = ("SELECT " + ", ".join(
     [q.sanitize("source_file") + " AS source_file", "line_no"]
     + [f"{q.sanitize(c)} AS {c}" for c in RAW_COLUMNS]) + " FROM dispatch_lines")
+
+
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records longer than their header, with file, record number and the file's outcome."""
+    return cleaning.rejected_records(cleaning.policy_files(_landing(spark, data_dir)))

@@ -23,7 +23,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- staging ----------------------------------------------------------------------
 
 def stage_dispatch_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_dispatch_extract(_t(spark, data_dir, "dispatch_lines"))
+    return staging.stage_dispatch_extract(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
 
 
 def stage_facility_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,21 +31,21 @@ def stage_facility_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dispatch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.parse_dispatch_dates(_t(spark, data_dir, "dispatch_lines"))
+    return staging.parse_dispatch_dates(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
 
 
 def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.coerce_amounts(_t(spark, data_dir, "dispatch_lines"))
+    return staging.coerce_amounts(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
 
 
 # --- calendar and fact ------------------------------------------------------------
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.build_calendar(_t(spark, data_dir, "dispatch_lines"))
+    return dims.build_calendar(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
 
 
 def build_dispatch_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.build_dispatch_fact(_t(spark, data_dir, "dispatch_lines"),
+    return facts.build_dispatch_fact(read_table(spark, data_dir, "dispatch_lines", spread_rows=True),
                                      _t(spark, data_dir, "mart_products"),
                                      _t(spark, data_dir, "mart_locations"),
                                      _t(spark, data_dir, "mart_strategies"))
@@ -70,7 +70,7 @@ def star_join_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_line_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staging.stage_dispatch_extract(_t(spark, data_dir, "dispatch_lines"))
+    staged = staging.stage_dispatch_extract(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
     return facts.line_merge_keys(staged)
 
 
@@ -194,6 +194,11 @@ def upsert_facts_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _t(spark, data_dir, "mart_strategies"))
 
 
+def rejected_dispatch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged batches rejected whole because they hold a non-null key twice."""
+    return loads.rejected_batches(loads.batch_fact_rows(_t(spark, data_dir, "dispatch_batches")))
+
+
 def upsert_dispatch_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.upsert_dispatch_facts(_t(spark, data_dir, "dispatch_batches"))
 
@@ -467,3 +472,12 @@ SELECT nro_pecosa, codigo_siga, fecha_pecosa, cod_ue, ruc_proveedor, condicion_f
 FROM ok WHERE nro_pecosa IS NULL
 """
 
+
+REJECTED_DISPATCH_BATCHES_SQL = """
+SELECT batch_no, CAST(count(*) AS BIGINT) AS claves_repetidas,
+       'clave repetida en el lote' AS motivo
+FROM (SELECT batch_no, nro_pecosa, codigo_siga FROM dispatch_batches
+      WHERE codigo_siga IS NOT NULL AND nro_pecosa IS NOT NULL
+      GROUP BY batch_no, nro_pecosa, codigo_siga HAVING count(*) > 1)
+GROUP BY batch_no
+"""
