@@ -25,8 +25,8 @@ def build_dispatch_fact(lines: DataFrame, products: DataFrame, locations: DataFr
     scan, three broadcast lookups and a projection.  ``keep_line_id`` adds
     source_file and line_no after the fact columns.
     """
-    staged = stage_dispatch_extract(lines)
-    d = {c: F.to_date(c) for c in ["fec_pedido", "fec_emision_pecosa", "fecha_cargo_pecosa",
+    staged = stage_dispatch_extract(lines, iso_dates=False)
+    d = {c: F.col(c) for c in ["fec_pedido", "fec_emision_pecosa", "fecha_cargo_pecosa",
                                    "fec_salida_de_pecosa_y_producto_del_almacen",
                                    "fec_vencimiento", "fec_de_conciliacion",
                                    "fec_anulacion_de_pecosa"]}

@@ -27,12 +27,17 @@ def parse_flag(c: str | Column) -> Column:
     return F.when(s == "NO", F.lit(False)).when(s == "SI", F.lit(True))
 
 
-def typed_value(c: str, v: Column) -> Column:
-    """Staged value of column ``c`` from its cleaned text ``v``."""
+def typed_value(c: str, v: Column, iso_dates: bool = True) -> Column:
+    """Staged value of column ``c`` from its cleaned text ``v``.
+
+    Dates are ISO text, or DateType when ``iso_dates`` is false.
+    """
     if c in TEXT_DEFAULTS:
         v = F.coalesce(v, F.lit(TEXT_DEFAULTS[c]))
     if c in DATE_COLUMNS:
-        v = F.date_format(parse_dmy_or_iso(v), "yyyy-MM-dd")
+        v = parse_dmy_or_iso(v)
+        if iso_dates:
+            v = F.date_format(v, "yyyy-MM-dd")
     elif c == "anulados":
         v = parse_flag(v)
     elif c == "cantidades":
@@ -49,15 +54,16 @@ def staged_columns(lines: DataFrame) -> dict[str, Column]:
     return {c: typed_value(c, clean_text(c)) for c in STAGED_COLUMNS}
 
 
-def stage_dispatch_extract(lines: DataFrame) -> DataFrame:
+def stage_dispatch_extract(lines: DataFrame, iso_dates: bool = True) -> DataFrame:
     """The 30-column typed staging rows of raw extract lines, one per line, repeats kept.
 
     Cleaning and typing are two projections: each cleaned cell is computed
-    once and then read by the several tests of its conversion.
+    once and then read by the several tests of its conversion.  With
+    ``iso_dates`` false the dates stay DateType, for jobs that compute on them.
     """
     cleaned = lines.select(*LINE_ID_COLUMNS, *[clean_text(c).alias(c) for c in STAGED_COLUMNS])
     return cleaned.select(*LINE_ID_COLUMNS,
-                          *[typed_value(c, F.col(c)) for c in STAGED_COLUMNS])
+                          *[typed_value(c, F.col(c), iso_dates) for c in STAGED_COLUMNS])
 
 
 def conversion_null_counts(lines: DataFrame) -> DataFrame:
