@@ -41,7 +41,7 @@ def made_up_landing():
                          "content": [bytearray(b) for _, b in files]})
 
 
-def reference_clean(pdf: pd.DataFrame) -> list[tuple]:
+def plain_python_clean(pdf: pd.DataFrame) -> list[tuple]:
     """Plain-Python statement of the cleaning rules, one file at a time."""
     out = []
     for name, content in zip(pdf.file_name, pdf.content):
@@ -83,17 +83,17 @@ def landing(spark):
     return spark.createDataFrame(made_up_landing())
 
 
-def test_clean_matches_reference(spark, landing):
+def test_clean_matches_plain_python(spark, landing):
     got = sorted([tuple(r) for r in cleaning.clean_drops(landing).collect()], key=repr)
-    assert got == reference_clean(made_up_landing())
+    assert got == plain_python_clean(made_up_landing())
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_clean_matches_reference_on_tables(spark, request, folder):
+def test_clean_matches_plain_python_on_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     got = sorted([tuple(r) for r in jobs.clean_raw_drops(spark, data_dir).collect()], key=repr)
     pdf = read_table(spark, data_dir, "landing_files").toPandas()
-    assert got == reference_clean(pdf)
+    assert got == plain_python_clean(pdf)
 
 
 def test_encodings_and_policy(spark, landing):
