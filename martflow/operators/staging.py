@@ -68,10 +68,12 @@ def stage_dispatch_extract(lines: DataFrame, iso_dates: bool = True) -> DataFram
 
 def conversion_null_counts(lines: DataFrame) -> DataFrame:
     """Per converted column, values present after cleaning but nulled by the conversion."""
-    staged = staged_columns(lines)
     converted = DATE_COLUMNS + ["anulados", "cantidades", "precio_unitario", "total"]
-    aggs = [F.count_if(clean_text(c).isNotNull() & staged[c].isNull()).alias(c) for c in converted]
-    row = lines.agg(*aggs)
+    cleaned = lines.select(*[clean_text(c).alias(c) for c in converted])
+    both = cleaned.select(*[F.col(c).alias(f"_raw_{c}") for c in converted],
+                          *[typed_value(c, F.col(c)) for c in converted])
+    row = both.agg(*[F.count_if(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()).alias(c)
+                     for c in converted])
     return row.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("columna"), F.col(c).alias("nulos_por_conversion"))
         for c in converted])).alias("s")).select("s.*")
