@@ -70,6 +70,31 @@ def sanitize(c: str | Column) -> Column:
     return strip(F.when(breaks, spaced).otherwise(c))
 
 
+def _sql_literal(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (every character escaped as \\uXXXX)."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in value) + "'"
+
+
+_SQL_NULL_TOKENS = ", ".join(_sql_literal(t) for t in NULL_TOKENS)
+_SQL_WS = _sql_literal(WHITESPACE_CHARS)
+_SQL_WS_CLASS = _sql_literal(_WS_CLASS)
+
+
+def clean_text_named(name: str) -> Column:
+    """``sanitize(null_tokens(col(name)))`` as one SQL expression.
+
+    Same result as composing the column functions, but built with a single
+    call into the JVM, which matters for projections over dozens of columns.
+    """
+    c = "`" + name.replace("`", "``") + "`"
+    spaced = (f"(CASE WHEN contains({c}, '\\r') OR contains({c}, '\\n') "
+              f"THEN replace(replace({c}, '\\r', ' '), '\\n', ' ') ELSE {c} END)")
+    stripped = (f"CASE WHEN substring({spaced}, 1, 1) RLIKE {_SQL_WS_CLASS} "
+                f"OR right({spaced}, 1) RLIKE {_SQL_WS_CLASS} "
+                f"THEN btrim({spaced}, {_SQL_WS}) ELSE {spaced} END")
+    return F.expr(f"CASE WHEN {c} IN ({_SQL_NULL_TOKENS}) THEN NULL ELSE {stripped} END")
+
+
 def is_blank(c: str | Column) -> Column:
     """True when null or empty after stripping white space."""
     c = col_(c)

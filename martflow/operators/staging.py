@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import parse_dmy, parse_dmy_or_iso
 from martflow.functions.numbers import decimal_or_null, double_or_null, int_or_null, lenient_double
-from martflow.functions.text import NULL_TOKENS, is_blank, is_one_of, null_tokens, sanitize, strip
+from martflow.functions.text import (NULL_TOKENS, clean_text_named, is_blank, is_one_of,
+                                     null_tokens, sanitize, strip)
 from martflow.schema import DATE_COLUMNS, LINE_ID_COLUMNS, STAGED_COLUMNS, TEXT_DEFAULTS
 
 MISSING_DATE_TOKENS: list[str] = NULL_TOKENS + ["-"]
@@ -18,6 +19,8 @@ MISSING_DATE_TOKENS: list[str] = NULL_TOKENS + ["-"]
 
 def clean_text(c: str | Column) -> Column:
     """Exact null token -> null, then CR/LF -> space and both ends stripped."""
+    if isinstance(c, str):
+        return clean_text_named(c)
     return sanitize(null_tokens(c))
 
 
