@@ -156,3 +156,15 @@ def match_metrics(enriched: DataFrame) -> DataFrame:
     return g.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("resultado"), F.col(k).cast("long").alias("filas"))
         for k in ["codigo", "nombre", "externo"]])).alias("s")).select("s.*")
+
+
+TIERS = ["codigo", "nombre", "tokens", "externo"]
+
+
+def tier_counts(enriched: DataFrame) -> DataFrame:
+    """Members per match tier (code, name, tokens, external), zeros included."""
+    t = F.col("match_tier")
+    g = enriched.agg(*[F.count_if(t == k).alias(k) for k in TIERS])
+    return g.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("match_tier"), F.col(k).cast("long").alias("filas"))
+        for k in TIERS])).alias("s")).select("s.*")
