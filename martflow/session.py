@@ -16,11 +16,18 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a private one only when unset."""
+    """The session's shared checkpoint folder, set to a private one only when unset.
+
+    A private folder is only made for a local session; a cluster session
+    without ``spark.checkpoint.dir`` is an error, since a machine-local folder
+    is not visible to executors.
+    """
     path = spark.conf.get(_CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="martflow-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, path)
         spark.sparkContext.setCheckpointDir(path)
