@@ -4,16 +4,18 @@ One hash function orders all shingles, and a document's sketch is its smallest h
 
 1. Documents with equal shingle sets form a class; one member stands for all.
 2. Inverted lists hold the documents that share a run of three values that follow each other
-   in their sketches.  Two sketches that agree in most values share many such runs, while a
-   passage common to unrelated documents is broken up by their own values.
+   in their sketches.  Similar documents share at least ``shared_runs`` of them, so they meet
+   even if each leaves out one less than that.  Each leaves out its most common runs, which
+   keeps passages that many unrelated documents quote from joining them all.
 3. In each list the members are compared with one of them, the hub.  The similarity of the
    merged sketches rules out most false pairs, and the full shingle sets confirm the rest.
-4. Members of one list that are still in different components are compared with new hubs, and
-   at last with each other, so a link is never lost because a list is long.
+   That joins most groups of copies at the cost of one pair per copy.
+4. Members that are still apart from their hub are compared with all that share a list with
+   it, in blocks of bounded size, so no link is lost because a list is long.
 
-Lists are never cut.  Similar documents of up to ``SKETCH_RUNS`` shingles always share a run.
-For longer ones the odds of sharing none are below 1 in 10,000 at a similarity of 0.8, and
-fall steeply above it.
+Lists are never cut.  Similar documents whose shingles all fit the sketch always meet.  For
+longer ones the odds of missing each other are about 1 in 10,000 at a similarity of exactly
+0.8, and fall steeply above it.
 
 Texts without words have no shingles and are linked with nothing; a text shorter than a
 shingle is one shingle.  A row without an id is linked with nothing either.
@@ -26,19 +28,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.components import connected_components
 from martflow.llm.texts import WordHashes, add_text_columns, gram_hashes, mixed, words_of
 from martflow.session import run_dir
 
-#: Values kept in a sketch, and how many of them form runs.
-SKETCH, SKETCH_RUNS = 64, 40
-RUN = 3
+#: Values kept in a sketch, and how many of them form a run.
+SKETCH, RUN = 64, 3
+#: Runs that full sketches have in common, but for about 1 pair in 10,000 at a similarity of 0.8.
+LEAST_RUNS = 9
 #: Sketches err by 0.05 at a similarity of 0.8; pairs this far below it are still confirmed.
 MARGIN = 0.25
-HUB_ROUNDS = 3
+#: Documents of either side that are compared in one block.
+BLOCK = 256
 
 
 def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -52,11 +56,20 @@ def runs_of(found: np.ndarray) -> np.ndarray:
 
     The beginning counts as a value, and so does the end of a set that fits whole.
     """
-    values = np.concatenate((np.array([1], np.uint64), found[:SKETCH_RUNS],
-                             np.array([2] if len(found) <= SKETCH_RUNS else [], np.uint64)))
+    values = np.concatenate((np.array([1], np.uint64), found[:SKETCH],
+                             np.array([2] if len(found) <= SKETCH else [], np.uint64)))
     return np.unique(gram_hashes(mixed(values), RUN))
 
 
+def shared_runs(n: Column) -> Column:
+    """The least number of runs that a set of ``n`` shingles shares with any similar one.
+
+    A set that fits the sketch keeps 8 in 10 values of the union, and each of the others
+    breaks up two runs at most beyond the one it takes the place of.
+    """
+    return F.least(F.lit(LEAST_RUNS), F.ceil(n * 0.4 - 1e-9)).cast("int")
+
+
 def sketched(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
     """Id, size of the shingle set, its digest, sketch and runs of each document."""
     def start():
@@ -105,12 +118,82 @@ def similar(pairs: DataFrame, sets: DataFrame, column: str, least: float, limit:
     return full.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets on the left with all on the right."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(both), 4096):
+        part = both[low:low + 4096]
+
+        def held(sets: list[np.ndarray], part=part) -> np.ndarray:
+            table = np.zeros((len(sets), len(part)), np.float32)
+            for row, found in zip(table, sets, strict=True):
+                found = found[np.searchsorted(found, part[0]):np.searchsorted(found, part[-1], "right")]
+                at = np.searchsorted(part, found)
+                row[at[part[at] == found]] = 1
+            return table
+
+        out += held(left) @ held(right).T
+    return out
+
+
+def links_in_blocks(near: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between documents near one hub that no link with the hub has joined.
+
+    Those apart from their hub are dealt to blocks, as are all documents near it, and every
+    block of the one meets every block of the other.  Of several links between a document
+    and one component, one is returned.
+    """
+    percent = round(similarity * 100)
+    of_id = roots.select("id", "component")
+    of_hub = roots.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
+    labelled = (near.select("id", "hub").join(of_id, "id", "left").join(of_hub, "hub", "left")
+                    .withColumn("component", F.coalesce("component", "id"))
+                    .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub")))
+    blocks = (labelled.groupBy("hub").agg(F.count(F.lit(1)).alias("all"), F.count_if("apart").alias("apart_rows"))
+                      .where("apart_rows > 1 or apart_rows = 1 and all > 2")
+                      .select("hub", F.ceil(F.col("all") / BLOCK).alias("columns"),
+                              F.ceil(F.col("apart_rows") / BLOCK).alias("lines")))
+    placed = labelled.join(blocks, "hub")
+    spot = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = placed.where("apart").select("hub", "id", "component", F.lit(True).alias("is_left"),
+                                        spot("lines").alias("line"), every("columns").alias("column"))
+    right = placed.select("hub", "id", "component", F.lit(False).alias("is_left"),
+                          every("lines").alias("line"), spot("columns").alias("column"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        is_left, ids = block["is_left"].to_numpy(), block["id"].to_numpy()
+        labels = block["component"].to_numpy()
+        found = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
+        lines, columns = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        a, b = [], []
+        if len(lines) and len(columns):
+            sizes = np.array([len(x) for x in found])
+            shared = shared_counts([found[i] for i in lines], [found[i] for i in columns])
+            union = sizes[lines][:, None] + sizes[columns][None, :] - shared
+            linked = (100 * shared >= percent * union) & (labels[lines][:, None] != labels[columns][None, :])
+            for line in np.flatnonzero(linked.any(1)):
+                partners = columns[linked[line]]
+                partners = partners[np.unique(labels[partners], return_index=True)[1]]
+                a += [ids[lines[line]]] * len(partners)
+                b += ids[partners].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return (left.unionByName(right).join(sets, "id").select(
+        "hub", "line", "column", "id", "component", "is_left", "shingles")
+        .groupBy("hub", "line", "column").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                     similarity: float = 0.8) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``.
 
-    ``component_id`` is the smallest id that links of at least ``similarity`` lead to.
+    ``component_id`` is the smallest id that links of at least ``similarity`` lead to, which
+    must be 0.8 or more.
     """
+    if similarity < 0.8:
+        raise ValueError("sketches find pairs with a similarity of 0.8 or more")
     spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
 
@@ -123,8 +206,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     chosen = every.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["id"])
     # A list is worth keeping only if two classes share its run.
     lists = chosen.select(F.explode("runs").alias("run"), "id", "n")
-    shared_runs = lists.groupBy("run").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    lists = stored(lists.join(shared_runs, "run").select("run", "id", "n"), "lists")
+    sizes = lists.groupBy("run").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("members"), "run"))
+    lists = (lists.join(sizes, "run").withColumn("place", commonest)
+                  .where(F.col("place") >= shared_runs(F.col("n"))).select("run", "id", "n"))
+    lists = stored(lists, "lists")
     members = lists.select("id").distinct()
     sketches = stored(chosen.join(members, "id", "left_semi").select("id", "sketch"), "members")
 
@@ -135,37 +221,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(members, "id", "left_semi")
     sets = stored(add_text_columns(texts, "text", "shingles binary", start, ["id"]).dropDuplicates(["id"]), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = similar(pairs.distinct(), sketches, "sketch", similarity - MARGIN, SKETCH)
-        return similar(likely, sets, "shingles", similarity, None)
-
+    hub = F.min(F.struct(F.xxhash64("id").alias("order"), F.col("id").alias("hub"), F.col("n").alias("hub_n")))
+    hubs = stored(lists.groupBy("run").agg(hub.alias("h")).select("run", "h.hub", "h.hub_n"), "hubs")
     sizes_fit = F.least("n", "hub_n") >= F.greatest("n", "hub_n") * F.lit(similarity - 1e-9)
-    open_lists = lists.withColumn("component", F.col("id"))
-    found = None
-    for step in range(HUB_ROUNDS + 1):
-        if step < HUB_ROUNDS:
-            order = F.struct(F.xxhash64(F.lit(step), "id").alias("order"), F.col("id").alias("hub"),
-                             F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))
-            hubs = open_lists.groupBy("run").agg(F.min(order).alias("h")).select("run", "h.*")
-        else:
-            hubs = open_lists.select("run", F.col("id").alias("hub"), F.col("n").alias("hub_n"),
-                                     F.col("component").alias("hub_component"))
-        pairs = (open_lists.join(hubs, "run")
-                           .where((F.col("component") != F.col("hub_component")) & sizes_fit)
-                           .where(F.lit(step < HUB_ROUNDS) | (F.col("component") < F.col("hub_component")))
-                           .select(F.col("id").alias("a"), F.col("hub").alias("b")))
-        links = stored(confirmed(pairs), f"links{step}")
-        found = links if found is None else found.union(links)
-        roots = stored(connected_components(found), f"components{step}")
-        if step == HUB_ROUNDS:
-            break
-        labelled = (lists.join(roots, "id", "left")
-                         .select("run", "id", "n", F.coalesce("component", "id").alias("component")))
-        undecided = (labelled.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                             .where("low < high").select("run"))
-        open_lists = stored(labelled.join(undecided, "run"), f"open{step}")
-        if open_lists.isEmpty():
-            break
+    near = stored(lists.join(hubs, "run").select("id", "n", "hub", "hub_n").distinct(), "near")
+    pairs = near.where(F.col("id") != F.col("hub")).where(sizes_fit).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    likely = similar(pairs, sketches, "sketch", similarity - MARGIN, SKETCH)
+    links = stored(similar(likely, sets, "shingles", similarity, None), "links")
+    roots = stored(connected_components(links), "components")
+    rest = stored(links_in_blocks(near, roots, sets, similarity), "more_links")
+    if not rest.isEmpty():
+        roots = connected_components(links.union(rest))
     of_class = classes.join(roots, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return every.join(of_class, "digest", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
