@@ -1,13 +1,13 @@
 """The nightly mart refresh as one composition of the library's operators.
 
 clean new drops -> stage -> load the product, location and strategy
-dimensions -> build facts -> merge them into the fact by a stable line key
+dimensions -> build facts -> merge them into the fact by file and line number
 -> enrich locations -> score unscored facts.
 
 Every output table is written as a new version under the mart folder and
 read back, which cuts the lineage between steps (and makes each step
 restartable on its own).  Replaying a batch changes nothing: dimensions
-insert only absent keys, facts merge on the line key keeping their id and
+insert only absent keys, facts merge on their line keeping their id and
 score, enrichment is a pure function of its inputs and scored facts are
 never rescored.
 """
@@ -17,15 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.text import business_key
 from martflow.operators import cleaning, dimensions, facts as fact_ops, matching
-from martflow.operators.numbering import number_rows, rank_within_key
+from martflow.operators.numbering import number_rows
 from martflow.operators.staging import stage_dispatch_extract
 from martflow.plans.risk import score_pending
 from martflow.schema import FACT_COLUMNS
 from martflow.session import run_dir
 from martflow.sources.tables import read_latest, read_table, write_version
 
+#: What identifies an extract line for good.
+LINE = ["source_file", "line_no"]
+
 MART_TABLES = ["mart_facts", "mart_locations", "mart_products", "mart_strategies"]
 
 
@@ -58,38 +60,23 @@ def load_dimensions_from_lines(staged: DataFrame, products: DataFrame, locations
                                           null_safe=True))
 
 
-def fact_merge_keys(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Line key of stored facts: note, SIGA code, lot and occurrence in id order."""
-    codes = products.groupBy("id_producto").agg(F.min("codigo_siga").alias("codigo_siga"))
-    keyed = (fact.select("id_hecho", "id_producto", "nro_pecosa", "nro_lote")
-                 .join(codes, "id_producto", "left")
-                 .withColumn("base_key", business_key("nro_pecosa", "codigo_siga", "nro_lote")))
-    ranked = rank_within_key(keyed.select("id_hecho", "base_key"), "base_key", ["id_hecho"])
-    return ranked.select("id_hecho", F.concat_ws("_", "base_key",
-                                                 F.col("ocurrencia").cast("string"))
-                         .alias("merge_key"))
-
+def merge_facts(fact: DataFrame, fact_lines: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert the facts of new lines, overwrite those of known lines keeping their id and score.
 
-def merge_facts(fact: DataFrame, fact_keys: DataFrame, new: DataFrame) -> DataFrame:
-    """Insert new line keys, overwrite matched facts keeping their id and score.
-
-    ``new`` carries ``merge_key`` and the fact columns.  New facts get ids
-    after the largest stored id.
+    A line is known by its file and number, which never change, so neither a replay nor another
+    file with the same note, product and lot touches the wrong fact.  ``fact_lines`` says which
+    fact each line became; ``new`` carries ``source_file``, ``line_no`` and the fact columns.
+    Returns the merged facts and lines.  New facts get ids after the largest stored one.
     """
-    old = fact.join(fact_keys, "id_hecho", "left")
-    n = new.select("merge_key", *[F.col(c).alias(f"_n_{c}") for c in FACT_COLUMNS])
-    j = old.join(n, "merge_key", "full_outer")
-    matched = F.col("id_hecho").isNotNull() & F.col("_n_id_producto").isNotNull()
-    inserted = F.col("id_hecho").isNull()
-    kept_cols = {"id_hecho", "riesgo_sal"}
-    updated = j.where(~inserted).select(*[
-        (F.when(matched, F.col(f"_n_{c}")).otherwise(F.col(c)) if c not in kept_cols
-         else F.col(c)).alias(c) for c in FACT_COLUMNS])
-    fresh = j.where(inserted).select("merge_key", *[F.col(f"_n_{c}").alias(c)
-                                                    for c in FACT_COLUMNS if c != "id_hecho"])
-    start = dimensions.next_id(fact, "id_hecho")
-    fresh = number_rows(fresh, ["merge_key"], out="id_hecho", start=start).select(*FACT_COLUMNS)
-    return updated.unionByName(fresh)
+    stored = fact_lines.join(fact.select("id_hecho"), "id_hecho", "left_semi")
+    known = new.drop("id_hecho").join(stored, LINE, "left")
+    fresh = number_rows(known.where("id_hecho is null").drop("id_hecho"), LINE, out="id_hecho",
+                        start=dimensions.next_id(fact, "id_hecho"))
+    changes = known.where("id_hecho is not null")
+    changed = [c for c in FACT_COLUMNS if c not in ("id_hecho", "riesgo_sal")]
+    merged = fact_ops.update_by_key(fact.select(*FACT_COLUMNS), changes, "id_hecho", changed)
+    return (merged.unionByName(fresh.select(*FACT_COLUMNS)),
+            stored.select(*LINE, "id_hecho").unionByName(fresh.select(*LINE, "id_hecho")))
 
 
 def refresh(spark: SparkSession, landing: DataFrame, master: DataFrame,
@@ -111,24 +98,23 @@ def refresh(spark: SparkSession, landing: DataFrame, master: DataFrame,
     locations = persist("mart_locations_cargadas", locations)
 
     distinct_lines = lines.dropDuplicates(["source_file", "line_no"])
-    keys = fact_ops.line_merge_keys(staged)
-    new = (fact_ops.build_dispatch_fact(distinct_lines, products, locations, strategies,
-                                        keep_line_id=True)
-           .join(keys, ["source_file", "line_no"])
-           .select("merge_key", *FACT_COLUMNS))
-    fact_keys = fact_merge_keys(mart["mart_facts"], mart["mart_products"])
-    merged = merge_facts(mart["mart_facts"], fact_keys, new)
-    merged = persist("mart_facts_fusionados", merged)
+    new = fact_ops.build_dispatch_fact(distinct_lines, products, locations, strategies,
+                                       keep_line_id=True).select(*LINE, *FACT_COLUMNS)
+    fact_lines = mart.get("mart_fact_lines")
+    if fact_lines is None:
+        fact_lines = spark.createDataFrame([], "source_file string, line_no int, id_hecho long")
+    merged, fact_lines = merge_facts(mart["mart_facts"], fact_lines, new)
+    merged, fact_lines = persist("mart_facts_fusionados", merged), persist("mart_fact_lines", fact_lines)
 
     enriched = matching.enrich_locations(locations, master)
     locations = persist("mart_locations", fact_ops.update_by_key(
         locations, enriched, "id_ubicacion", matching.GEOGRAPHY))
     scored = persist("mart_facts", fact_ops.write_back_scores(
-        merged, score_pending(merged, locations, strategies)))
+        merged, score_pending(merged, locations, strategies, f"{out_dir}/risk_model")))
 
     report = _report(spark, mart, cleaned, products, locations, strategies, scored)
     return ({"mart_facts": scored, "mart_locations": locations, "mart_products": products,
-             "mart_strategies": strategies}, report)
+             "mart_strategies": strategies, "mart_fact_lines": fact_lines}, report)
 
 
 def step_count(df: DataFrame, step: str) -> DataFrame:
@@ -168,7 +154,8 @@ def latest_mart(spark: SparkSession, mart_dir: str, fallback: dict[str, DataFram
     for t in MART_TABLES:
         df = read_latest(spark, f"{mart_dir}/{t}")
         out[t] = df if df is not None else fallback[t]
-    return out
+    lines = read_latest(spark, f"{mart_dir}/mart_fact_lines")
+    return out if lines is None else out | {"mart_fact_lines": lines}
 
 
 def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:

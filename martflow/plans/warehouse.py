@@ -23,7 +23,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- staging ----------------------------------------------------------------------
 
 def stage_dispatch_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_dispatch_extract(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
+    return staging.stage_dispatch_extract(read_table(spark, data_dir, "dispatch_lines"))
 
 
 def stage_facility_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,21 +31,21 @@ def stage_facility_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dispatch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.parse_dispatch_dates(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
+    return staging.parse_dispatch_dates(read_table(spark, data_dir, "dispatch_lines"))
 
 
 def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.coerce_amounts(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
+    return staging.coerce_amounts(read_table(spark, data_dir, "dispatch_lines"))
 
 
 # --- calendar and fact ------------------------------------------------------------
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.build_calendar(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
+    return dims.build_calendar(read_table(spark, data_dir, "dispatch_lines"))
 
 
 def build_dispatch_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.build_dispatch_fact(read_table(spark, data_dir, "dispatch_lines", spread_rows=True),
+    return facts.build_dispatch_fact(read_table(spark, data_dir, "dispatch_lines"),
                                      _t(spark, data_dir, "mart_products"),
                                      _t(spark, data_dir, "mart_locations"),
                                      _t(spark, data_dir, "mart_strategies"))
@@ -70,7 +70,7 @@ def star_join_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_line_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staging.stage_dispatch_extract(read_table(spark, data_dir, "dispatch_lines", spread_rows=True))
+    staged = staging.stage_dispatch_extract(read_table(spark, data_dir, "dispatch_lines"))
     return facts.line_merge_keys(staged)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow.schema import staged_schema
+from martflow.sources.tables import folder_exists
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -42,25 +43,36 @@ def write_csv_report(df: DataFrame, path: str, only_if_rows: bool = True) -> boo
 _NULL_MARK = "\u0000null\u0000"
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a ';' CSV report back as text columns (quoted fields may span lines)."""
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
+    """Read a ';' CSV report back as text columns; ``multiline`` lets quoted fields span lines.
+
+    A report without rows was never written and reads as none.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return (spark.read.schema(schema)
-                 .options(**CSV_OPTIONS, multiLine=True, nullValue=_NULL_MARK)
+                 .options(**CSV_OPTIONS, multiLine=multiline, mode="FAILFAST", nullValue=_NULL_MARK)
                  .csv(path))
 
 
 def read_typed_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a standardized extract CSV with the declared staging layout.
 
-    FAILFAST: any value that does not convert fails the whole read.  The
-    file is splittable (no embedded line breaks), so large extracts are read
-    in parallel.
+    A value that does not convert fails the whole read, whichever columns are used, with an
+    error that names its file and the extract line (``source_file`` and ``line_no``) it came
+    from.  Values are read as text and converted here, because the reader itself only parses
+    the columns in use.  The file is splittable (no embedded line breaks).
     """
-    return (spark.read.schema(staged_schema())
-                 .options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=True,
-                          nullValue=_NULL_MARK)
-                 .csv(path))
+    layout = staged_schema()
+    text = read_csv_text(spark, path, layout.names, multiline=False)
+    bad = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+           for f in layout if not isinstance(f.dataType, T.StringType)]
+    found = F.concat_ws(", ", *bad)
+    message = F.concat(F.lit("does not convert: "), found, F.lit(" in "), F.input_file_name(), F.lit(", line "),
+                       F.coalesce("line_no", F.lit("?")), F.lit(" of "), F.coalesce("source_file", F.lit("?")))
+    return (text.where(F.when(found == "", True).otherwise(F.raise_error(message).cast("boolean")))
+                .select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in layout]))
 
 
 def write_staged_csv(staged: DataFrame, path: str) -> None:

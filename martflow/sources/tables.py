@@ -13,26 +13,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read the Parquet table ``name`` under ``data_dir`` (``<dir>/<name>.parquet``).
-
-    ``spread_rows`` is for row-heavy per-line jobs: see :func:`spread`.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    A table stored as one large row group is read by a single task however
-    many cores there are; spreading it costs one small shuffle.  A large
-    table already has at least as many splits as cores and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` under ``data_dir`` (``<dir>/<name>.parquet``)."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,6 +24,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside ``path``; none when it does not exist."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Complete version folders of a versioned table, oldest first."""
     fs, p = _fs(spark, root)

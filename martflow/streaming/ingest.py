@@ -14,27 +14,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.operators import cleaning
-from martflow.sources.tables import read_table_stream
+from martflow.sources.tables import folder_exists, read_table_stream
 
 LOG_SCHEMA = "file_name string, outcome string, bad_records bigint, encoding string"
 
 
 def _read_log(spark: SparkSession, log_dir: str, before_batch: int) -> DataFrame:
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:  # no batch has written the log yet
+    if not folder_exists(spark, log_dir):  # no batch has written the log yet
         return spark.createDataFrame([], LOG_SCHEMA + ", batch_id long")
-    return log.where(F.col("batch_id") < before_batch)
+    return spark.read.parquet(log_dir).where(F.col("batch_id") < before_batch)
 
 
 def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Clean the files of one micro-batch that no earlier batch processed."""
     seen = _read_log(spark, f"{out_dir}/log", batch_id).select("file_name")
-    fresh = batch.join(seen, "file_name", "left_anti")
+    first = F.row_number().over(Window.partitionBy("file_name").orderBy("arrived_at"))
+    fresh = (batch.join(seen, "file_name", "left_anti")
+                  .withColumn("_copy", first).where("_copy = 1").drop("_copy"))
     files = cleaning.policy_files(fresh).cache()
     try:
         rows = cleaning.clean_accepted(cleaning.accepted_records(files))
@@ -61,11 +61,10 @@ def run_ingest(spark: SparkSession, landing_path: str, out_dir: str, checkpoint_
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every cleaned row written so far, without the batch id."""
-    try:
+    if folder_exists(spark, f"{out_dir}/rows"):
         return spark.read.parquet(f"{out_dir}/rows").drop("batch_id")
-    except Exception:  # nothing ingested yet
-        cols = ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS)
-        return spark.createDataFrame([], f"file_name string, record_no int, {cols}")
+    cols = ", ".join(f"{c} string" for c in cleaning.RAW_COLUMNS)
+    return spark.createDataFrame([], f"file_name string, record_no int, {cols}")
 
 
 def processed_files(spark: SparkSession, out_dir: str) -> DataFrame:

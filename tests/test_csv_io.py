@@ -13,9 +13,11 @@ def test_typed_read_fails_whole_on_bad_value(spark, tmp_dir):
     os.makedirs(path)
     with open(os.path.join(path, "part.csv"), "w", encoding="utf-8") as f:
         f.write(header + "\n" + good + "\n" + bad + "\n")
-    with pytest.raises(Exception) as err:
-        csv_io.read_typed_extract(spark, path).collect()
-    assert "part.csv" in str(err.value) or "Malformed" in str(err.value)
+    read = csv_io.read_typed_extract(spark, path)
+    for use in (read.collect, read.count, read.select("producto").collect):
+        with pytest.raises(Exception) as err:
+            use()
+        assert "cantidades" in str(err.value) and "part.csv, line 2 of f.csv" in str(err.value)
 
 
 def test_report_not_written_when_empty(spark, tmp_dir):
@@ -23,6 +25,7 @@ def test_report_not_written_when_empty(spark, tmp_dir):
     path = os.path.join(tmp_dir, "report")
     assert csv_io.write_csv_report(df, path) is False
     assert not os.path.exists(path)
+    assert csv_io.read_csv_text(spark, path, df.columns).count() == 0
 
 
 def test_report_round_trip_keeps_odd_text(spark, tmp_dir):
