@@ -183,6 +183,8 @@ def train(docs: DataFrame, word_counts: DataFrame, text: str, depth: int, min_sh
     least = max(2, int(min_share * size))
     tree = SuffixTree(*gathered(word_counts, max(2, int(table_share * size))), size, distinct, least)
     for _ in range(depth):
+        if not len(tree.depths[-1].keys if tree.depths else tree.words):
+            break  # nothing recurs often enough to be continued
         shared = docs.sparkSession.sparkContext.broadcast(tree)
 
         def start(shared=shared):
