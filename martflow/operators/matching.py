@@ -70,7 +70,12 @@ def _grams(s: Column) -> Column:
 
 
 def token_candidates(probes: DataFrame, master: DataFrame) -> DataFrame:
-    """Smallest master fila containing every token, per distinct token list.
+    """Smallest master fila containing every token, per distinct token list."""
+    return token_matches(probes, master).groupBy("tokens").agg(F.min("fila").alias("fila"))
+
+
+def token_matches(probes: DataFrame, master: DataFrame) -> DataFrame:
+    """Every master fila whose name contains all tokens, per distinct token list.
 
     ``probes`` has a ``tokens`` column (non-empty arrays).  Each probe picks
     the 4-gram with the fewest master postings; a gram no master row holds
@@ -90,8 +95,8 @@ def token_candidates(probes: DataFrame, master: DataFrame) -> DataFrame:
         F.min_by(F.struct("gram", "freq"), F.struct("freq", "gram")).alias("g")
     ).select("tokens", F.col("g.gram").alias("gram"))
     cands = chosen.join(postings, "gram")
-    verified = cands.where(F.forall("tokens", lambda t: F.contains(F.col("nombre_norm"), t)))
-    return verified.groupBy("tokens").agg(F.min("fila").alias("fila"))
+    return cands.where(F.forall("tokens", lambda t: F.contains(F.col("nombre_norm"), t))).select(
+        "tokens", "fila")
 
 
 def match_by_tokens(locations: DataFrame, master: DataFrame, min_len: int = 4) -> DataFrame:
@@ -114,12 +119,8 @@ def master_geography(master: DataFrame) -> DataFrame:
         decimal_or_null("este", 12, 8, comma=True).alias("longitud"))
 
 
-def enrich_locations(locations: DataFrame, master: DataFrame) -> DataFrame:
-    """Tier and geography of every member with id > 0.
-
-    Code first, then name, then tokens for what is still unmatched;
-    unmatched members get the external labels and null coordinates.
-    """
+def matched_rows(locations: DataFrame, master: DataFrame) -> DataFrame:
+    """Tier and master row of every member with id > 0: code first, then name, then tokens."""
     by_code = match_by_code(locations, master).withColumnRenamed("fila", "f1")
     by_name = match_by_name(locations, master).withColumnRenamed("fila", "f2")
     tiers12 = by_code.join(by_name, "id_ubicacion")
@@ -127,15 +128,22 @@ def enrich_locations(locations: DataFrame, master: DataFrame) -> DataFrame:
     rest = locations.join(rest_ids, "id_ubicacion", "left_semi")
     by_tokens = match_by_tokens(rest, master).withColumnRenamed("fila", "f3")
     tiers = tiers12.join(by_tokens, "id_ubicacion", "left")
-    tiers = tiers.select(
+    return tiers.select(
         "id_ubicacion",
         F.coalesce("f1", "f2", "f3").alias("fila"),
         F.when(F.col("f1").isNotNull(), F.lit("codigo"))
          .when(F.col("f2").isNotNull(), F.lit("nombre"))
          .when(F.col("f3").isNotNull(), F.lit("tokens"))
          .otherwise(F.lit("externo")).alias("match_tier"))
+
+
+def enrich_locations(locations: DataFrame, master: DataFrame) -> DataFrame:
+    """Tier and geography of every member with id > 0.
+
+    Unmatched members get the external labels and null coordinates.
+    """
     geo = master_geography(master)
-    j = tiers.join(geo, "fila", "left")
+    j = matched_rows(locations, master).join(geo, "fila", "left")
     matched = F.col("match_tier") != "externo"
     return j.select(
         "id_ubicacion", "match_tier",
@@ -168,3 +176,31 @@ def tier_counts(enriched: DataFrame) -> DataFrame:
     return g.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("match_tier"), F.col(k).cast("long").alias("filas"))
         for k in TIERS])).alias("s")).select("s.*")
+
+
+def match_rivals(locations: DataFrame, master: DataFrame, min_len: int = 4) -> DataFrame:
+    """Per matched member: its tier, its master row, and how many other rows each tier would accept.
+
+    ``competidor`` tells whether the tier used, or a cheaper one, had another candidate.
+    """
+    name = normalize_name("punto_destino")
+    members = _members(locations).select("id_ubicacion", "codigo_destino", name.alias("nombre_norm"),
+                                         name_tokens(name, min_len).alias("tokens"))
+    used = members.join(matched_rows(locations, master).where("match_tier <> 'externo'"), "id_ubicacion")
+    rows = normalized_master(master)
+    by_tier = {
+        "codigo": rows.where("cod_ue is not null").select(F.col("cod_ue").alias("codigo_destino"), F.col("fila").alias("otra")),
+        "nombre": rows.where("nombre_norm <> ''").select("nombre_norm", F.col("fila").alias("otra")),
+        "tokens": token_matches(used.where(F.size("tokens") > 0), master).withColumnRenamed("fila", "otra"),
+    }
+    out = used
+    for tier, candidates in by_tier.items():
+        key = candidates.columns[0]
+        rivals = (used.select("id_ubicacion", "fila", key).join(candidates, key).where("otra <> fila")
+                      .groupBy("id_ubicacion").agg(F.count(F.lit(1)).alias(f"rivales_{tier}")))
+        out = out.join(rivals, "id_ubicacion", "left").withColumn(
+            f"rivales_{tier}", F.coalesce(f"rivales_{tier}", F.lit(0).cast("long")))
+    code, named, worded = (F.col(f"rivales_{t}") > 0 for t in by_tier)
+    tier = F.col("match_tier")
+    return out.select("id_ubicacion", "match_tier", "fila", *[f"rivales_{t}" for t in by_tier],
+                      (code | (named & (tier != "codigo")) | (worded & (tier == "tokens"))).alias("competidor"))

@@ -48,6 +48,11 @@ def location_match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_metrics(enrich_location_dimension(spark, data_dir))
 
 
+def match_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched locations with the number of competing master rows per tier."""
+    return matching.match_rivals(_t(spark, data_dir, "mart_locations"), _t(spark, data_dir, "facility_master"))
+
+
 def enriched_location_dimension(locations: DataFrame, master: DataFrame) -> DataFrame:
     """The location dimension with the five geography columns written back (nulls overwrite)."""
     return update_by_key(locations, matching.enrich_locations(locations, master), "id_ubicacion",
