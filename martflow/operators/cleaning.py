@@ -1,9 +1,9 @@
 """Cleaning raw CSV drops: null tokens, sanitizing, the bad-line policy, empty
 rows and header mapping.
 
-The policy works on each file's row of records before it is exploded, with
-array functions (``size``, ``filter``), so deciding that a file fails or which
-lines it skips needs no shuffle and no join.
+Every record carries its header's width and its file's count of over-long
+records, so deciding that a file fails or which lines it skips needs no
+shuffle and no join.
 """
 
 from __future__ import annotations
@@ -40,10 +40,8 @@ def is_lenient(file_name: str | Column, keywords: tuple[str, ...] = LENIENT_KEYW
 
 
 def with_policy(files: DataFrame, keywords: tuple[str, ...] = LENIENT_KEYWORDS) -> DataFrame:
-    """Per file: lenient flag, count of records longer than the header and the outcome."""
-    bad = F.size(F.filter("records", lambda r: F.size(r) > F.size("header")))
+    """Add whether the record's file is lenient, and the file's outcome."""
     return (files.withColumn("lenient", is_lenient("file_name", keywords))
-                 .withColumn("bad_records", bad.cast("long"))
                  .withColumn("outcome",
                              F.when(F.col("bad_records") == 0, F.lit("ok"))
                               .when(F.col("lenient"), F.lit("skipped_lines"))
@@ -70,18 +68,10 @@ def fields_to_columns(rows: DataFrame, fields: str = "_fields",
                          for i, c in enumerate(RAW_COLUMNS)])
 
 
-def exploded_records(files: DataFrame) -> DataFrame:
-    """One row per data record: file, record number from 1, and its fields."""
-    rows = files.select("file_name", F.posexplode("records").alias("_pos", "_fields"))
-    return rows.select("file_name", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                       "_fields")
-
-
 def raw_records(landing: DataFrame, drop_empty: bool = False) -> DataFrame:
     """All-text records of every drop, decoded as UTF-8, null tokens as null, untrimmed."""
-    rows = exploded_records(file_records(landing))
-    rows = rows.select("file_name", "record_no",
-                       F.transform("_fields", lambda x: null_tokens(x)).alias("_fields"))
+    rows = file_records(landing).where("record_no > 0").select(
+        "file_name", "record_no", F.transform("fields", lambda x: null_tokens(x)).alias("_fields"))
     return fields_to_columns(rows, drop_empty=drop_empty)
 
 
@@ -96,23 +86,23 @@ def drop_empty_records(records: DataFrame, cols: list[str] | None = None) -> Dat
 
 
 def policy_files(landing: DataFrame, order: tuple[str, ...] = DEFAULT_ENCODINGS,
-                 keywords: tuple[str, ...] = LENIENT_KEYWORDS) -> DataFrame:
-    """Decoded files (first encoding that fits) with their records and the bad-line decision."""
-    return with_policy(file_records(landing, detect_encoding("content", order)), keywords)
+                 keywords: tuple[str, ...] = LENIENT_KEYWORDS,
+                 headers_only: bool = False) -> DataFrame:
+    """Records of decoded files (first encoding that fits) with the bad-line decision."""
+    records = file_records(landing, detect_encoding("content", order), headers_only)
+    return with_policy(records, keywords)
 
 
 def split_malformed(files: DataFrame) -> DataFrame:
     """Per-file outcome of the bad-line policy."""
-    return files.select("file_name", "lenient", "bad_records", "outcome")
+    return files.where("record_no = 0").select("file_name", "lenient", "bad_records", "outcome")
 
 
 def rejected_records(files: DataFrame) -> DataFrame:
     """Records longer than their header, with file and record number."""
-    rows = files.select("file_name", "outcome", F.size("header").alias("_w"),
-                        F.posexplode("records").alias("_pos", "_fields"))
-    return rows.where(F.size("_fields") > F.col("_w")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("record_no"),
-        F.size("_fields").alias("campos"), F.col("_w").alias("campos_encabezado"), "outcome")
+    return files.where((F.col("record_no") > 0) & (F.size("fields") > F.col("width"))).select(
+        "file_name", "record_no", F.size("fields").alias("campos"),
+        F.col("width").alias("campos_encabezado"), "outcome")
 
 
 def accepted_records(files: DataFrame) -> DataFrame:
@@ -120,13 +110,9 @@ def accepted_records(files: DataFrame) -> DataFrame:
 
     Record numbers keep their place in the file.
     """
-    numbered = F.transform("records", lambda r, i: F.struct((i + 1).alias("n"), r.alias("f")))
-    kept = files.where(F.col("outcome") != "failed").select(
-        "file_name", F.filter(numbered, lambda z: F.size(z["f"]) <= F.size(F.col("header")))
-        .alias("_kept"))
-    rows = kept.select("file_name", F.explode("_kept").alias("_z"))
-    return rows.select("file_name", F.col("_z.n").cast("int").alias("record_no"),
-                       F.col("_z.f").alias("_fields"))
+    passed = ((F.col("record_no") > 0) & (F.col("outcome") != "failed")
+              & (F.size("fields") <= F.col("width")))
+    return files.where(passed).select("file_name", "record_no", F.col("fields").alias("_fields"))
 
 
 def clean_cell(c: Column) -> Column:
@@ -149,8 +135,8 @@ def clean_accepted(records: DataFrame) -> DataFrame:
 
 def source_headers(landing: DataFrame) -> DataFrame:
     """Each file's headers with their staging column name and whether they are staged."""
-    files = file_records(landing)
-    rows = files.select("file_name", F.posexplode("header").alias("_pos", "encabezado"))
+    files = file_records(landing, headers_only=True)
+    rows = files.select("file_name", F.posexplode("fields").alias("_pos", "encabezado"))
     return rows.select("file_name", (F.col("_pos") + 1).cast("int").alias("posicion"),
                        "encabezado", header_column("encabezado").alias("columna"),
                        (~(F.col("_pos") + 1).isin(EMPTY_POSITIONS)).alias("staged"))

@@ -33,7 +33,7 @@ def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.split_malformed(cleaning.policy_files(_landing(spark, data_dir)))
+    return cleaning.split_malformed(cleaning.policy_files(_landing(spark, data_dir), headers_only=True))
 
 
 def clean_raw_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,19 @@ A landing table holds one row per delivered file with its raw bytes.  The
 encoding is chosen and the bytes decoded with built-in expressions
 (``is_valid_utf8``, ``decode``, ``translate``).  Splitting the decoded text
 into records -- ';' separators, '"' quoting with doubled quotes, quoted
-fields spanning lines -- is done per file by Python's standard ``csv``
-reader inside an Arrow-batched pandas UDF; it returns the file as an array of
-records, and everything after that (header width, bad-line policy, null
-tokens, cleaning) is array and column expressions on executors.
+fields spanning lines -- is done by Python's standard ``csv`` reader, which
+hands records on in chunks, so no task holds all records of a file.  The
+reader first counts a file's over-long records and puts the count on every
+record: the bad-line policy then needs no shuffle and no join.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -83,38 +85,47 @@ def decoded_text(content: str | Column, encoding: Column | None = None) -> Colum
     return decode_as(body, encoding if encoding is not None else F.lit("utf-8"))
 
 
-def _split_text(text: str | None) -> list[list[str]] | None:
-    if text is None:
-        return None
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"',
-                        doublequote=True)
-    return [row for row in reader]
+def _reader(text: str) -> Iterator[list[str]]:
+    return csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"', doublequote=True)
 
 
 # The splitter uses only the standard library; shipping this module by value
 # lets executors run it without the package installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPLIT_SCHEMA = ("file_name string, arrived_at timestamp, encoding string, "
-                "header array<string>, records array<array<string>>")
-
-
-def _split_batches(batches):
-    csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        recs = pdf["text"].map(_split_text)
-        yield pd.DataFrame({
-            "file_name": pdf["file_name"],
-            "arrived_at": pdf["arrived_at"],
-            "encoding": pdf["encoding"],
-            "header": recs.map(lambda r: r[0] if r else []),
-            "records": recs.map(lambda r: r[1:] if r else []),
-        })
-
-
-def file_records(landing: DataFrame, encoding: Column | None = None) -> DataFrame:
-    """One row per file: name, arrival, encoding, header fields and data records.
-
+SPLIT_SCHEMA = ("file_name string, arrived_at timestamp, encoding string, width int, "
+                "bad_records long, record_no int, fields array<string>")
+
+#: Records that leave the reader together.
+CHUNK_RECORDS = 2000
+
+
+def _splitter(headers_only: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for files in batches:
+            for file in files.itertuples(index=False):
+                text = file.text or ""
+                records = _reader(text)
+                width = len(next(records, []))
+                bad = sum(len(r) > width for r in records)
+                records = _reader(text)
+                numbered = enumerate(itertools.chain([next(records, [])], () if headers_only else records))
+                while chunk := list(itertools.islice(numbered, CHUNK_RECORDS)):
+                    numbers, fields = zip(*chunk, strict=True)
+                    yield pd.DataFrame({
+                        "file_name": file.file_name, "arrived_at": file.arrived_at,
+                        "encoding": file.encoding, "width": width, "bad_records": bad,
+                        "record_no": numbers, "fields": fields})
+    return split
+
+
+def file_records(landing: DataFrame, encoding: Column | None = None,
+                 headers_only: bool = False) -> DataFrame:
+    """One row per record: its file, number and fields; record 0 is the header.
+
+    Each row also has the header's ``width`` and the file's ``bad_records``,
+    those longer than the header.  An empty file has an empty header.
     ``encoding`` (a column expression) picks the decoding; UTF-8 by default.
     The split runs in ``mapInPandas``, so its output is a plan boundary and
     the optimizer never copies the split into each later reference.
@@ -123,4 +134,4 @@ def file_records(landing: DataFrame, encoding: Column | None = None) -> DataFram
     with_enc = landing.select("file_name", "arrived_at", "content", enc.alias("encoding"))
     texts = with_enc.select("file_name", "arrived_at", "encoding",
                             decoded_text("content", F.col("encoding")).alias("text"))
-    return texts.mapInPandas(_split_batches, SPLIT_SCHEMA)
+    return texts.mapInPandas(_splitter(headers_only), SPLIT_SCHEMA)

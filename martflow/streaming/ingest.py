@@ -39,7 +39,7 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     try:
         rows = cleaning.clean_accepted(cleaning.accepted_records(files))
         rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch_id={batch_id}")
-        (files.select("file_name", "outcome", "bad_records", "encoding")
+        (files.where("record_no = 0").select("file_name", "outcome", "bad_records", "encoding")
               .write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}"))
     finally:
         files.unpersist()

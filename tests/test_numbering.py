@@ -15,10 +15,19 @@ def test_dense_numbering_is_exact_and_partition_free(spark):
         by_n = [(r["key"], r["ord"]) for r in sorted(got, key=lambda r: r["n"])]
         assert by_n == ordered
         assert sorted(r["n"] for r in got) == list(range(1, 3001))
-    ranked = rank_within_key(df, "key", ["ord"]).collect()
-    hot = sorted((r["ord"], r["ocurrencia"]) for r in ranked if r["key"] == "hot")
-    assert [o for _, o in hot] == list(range(1, 1001))
-    assert all(r["ocurrencia"] >= 1 for r in ranked)
+
+
+def test_rank_within_key_counts_across_partitions(spark):
+    # A third of the rows share one key and some have none.
+    rows = [("hot" if i % 3 == 0 else None if i % 11 == 0 else f"k{i % 97}", i) for i in range(3000)]
+    expected, seen = {}, {}
+    for key, i in rows:
+        expected[i] = seen[key] = seen.get(key, 0) + 1
+    df = spark.createDataFrame(rows, "key string, ord long")
+    for parts in (1, 3, 16):
+        ranked = rank_within_key(df, "key", ["ord"], num_partitions=parts).collect()
+        assert {r["ord"]: r["ocurrencia"] for r in ranked} == expected
+        assert len(ranked) == len(rows)
 
 
 def test_numbering_starts_where_asked(spark):
