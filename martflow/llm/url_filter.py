@@ -22,6 +22,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Bits of the filter per listed rule, and the bits that a rule sets in its 64-bit block.
 BITS_PER_RULE, BITS_SET = 16, 4
 
+#: Parts that the pages of one rule are dealt to, since a rule such as ``net/`` may fit a third of them.
+PARTS = 64
+
 
 def host_of(url: Column) -> Column:
     after = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
@@ -97,8 +100,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: list[
                  .withColumn("_hit", F.coalesce(may_be_listed, F.lit(False)))
                  .where("_hit or coalesce(_at, 0) = 0"))  # each page keeps one row at least
     none = F.concat(F.lit("no rule "), F.col("_row").cast("string"))  # spreads rows without a hit
+    in_parts = listed.select(F.col("rule").alias("_rule"), "_listed_verdict",
+                             F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_rule_part"))
     hits = (rows.withColumn("_form", F.when(F.col("_hit"), form).otherwise(none))
-                .join(listed.withColumnRenamed("rule", "_rule"), F.col("_form") == F.col("_rule"), "left"))
+                .withColumn("_part", F.pmod(F.xxhash64("_row"), F.lit(PARTS)).cast("int"))
+                .join(in_parts, (F.col("_form") == F.col("_rule")) & (F.col("_part") == F.col("_rule_part")), "left"))
     best = F.max(F.when(F.col("_rule").isNotNull(), F.struct(
         F.length("_rule").alias("length"), F.length(F.substring_index("_rule", "/", 1)).alias("host_length"),
         F.col("_rule").alias("rule"), F.col("_listed_verdict").alias("verdict"))))
