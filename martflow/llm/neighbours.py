@@ -3,8 +3,12 @@
 Each tree describes a vector by a long string of bits, one per random hyperplane, and keeps
 the strings in order.  Vectors that share the longest prefix with a query then lie next to its
 place, and going up to shorter prefixes widens that range on both sides.  All trees widen alike,
-until each has given about as many candidates as a block holds.  Blocks are cut by position,
-not by prefix, so none grows when many vectors hash alike.  Candidates are compared exactly.
+by the same number of places.  Blocks are cut by position, not by prefix, so none grows when
+many vectors hash alike.  Candidates are compared exactly.
+
+How far the ranges must reach depends on the table.  Some queries are therefore compared with
+all vectors first, and the ranges are made wide enough to hold the wanted share of their true
+neighbours.
 
 Longer vectors win under the inner product; an added component that makes all vectors equally
 long turns the search into one by angle.  Vectors that are null or zero, or that hold null or
@@ -14,6 +18,7 @@ can be among the nearest, so only those are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +31,9 @@ from martflow.session import run_dir
 
 BITS = 48
 
+#: Vector components that a block holds at most, unless ``block_rows`` asks for more.
+BLOCK_VALUES = 1 << 22
+
 
 def usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """Ids and vectors that take part, the vectors in double precision."""
@@ -87,11 +95,50 @@ def best_in_block(k: int):
     return search
 
 
+def true_neighbours(rows: DataFrame, asks: pa.Table, k: int) -> DataFrame:
+    """``query`` and ``id`` of the k nearest rows of a few queries, each compared with every row."""
+    shared = rows.sparkSession.sparkContext.broadcast((asks["id"].to_numpy(), matrix(asks["vector"])))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, x = shared.value
+        best_ids = np.zeros((len(queries), 0), np.int64)
+        best = np.zeros((len(queries), 0))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch.column(0).to_numpy()
+            scores = np.where(queries[:, None] == ids, -np.inf, x @ matrix(batch.column(1)).T)
+            best = np.hstack([best, scores])
+            best_ids = np.hstack([best_ids, np.broadcast_to(ids, scores.shape)])
+            near = min(k, best.shape[1])
+            top = np.argpartition(-best, near - 1, axis=1)[:, :near]
+            best, best_ids = np.take_along_axis(best, top, 1), np.take_along_axis(best_ids, top, 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(queries, best.shape[1])), pa.array(best_ids.ravel()), pa.array(best.ravel())],
+            names=["query", "id", "score"])
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    found = rows.select(F.col("id").cast("long"), "vector").mapInArrow(run, "query long, id long, score double")
+    return found.where(F.col("score") > float("-inf")).withColumn("place", place).where(F.col("place") <= k).select("query", "id")
+
+
+def needed_reach(placed: DataFrame, true: DataFrame, recall: float) -> int:
+    """How many places to either side hold the share ``recall`` of the true neighbours in some tree."""
+    own = placed.where("is_query").select("tree", F.col("id").alias("query"), F.col("slot").alias("_own"))
+    other = placed.where("not is_query").select("tree", "id", "slot")
+    gaps = (other.join(F.broadcast(true), "id").join(own, ["tree", "query"])
+                 .groupBy("query", "id").agg(F.min(F.abs(F.col("slot") - F.col("_own"))).alias("gap")))
+    return math.ceil(gaps.agg(F.percentile("gap", F.lit(recall))).first()[0] or 0)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
-            vector: str = "embedding", trees: int = 20, block_rows: int = 2048) -> DataFrame:
+            vector: str = "embedding", trees: int = 20, block_rows: int = 2048,
+            recall: float = 0.95, measured: int = 200) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest vectors.
 
-    A vector is never its own neighbour.  Ties go to the smaller id.
+    A vector is never its own neighbour.  Ties go to the smaller id.  In each tree a query meets
+    at least ``block_rows`` vectors, and as many more as it takes to find the share ``recall`` of
+    the true neighbours of ``measured`` queries.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "neighbours")
@@ -107,13 +154,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
 
     entries = hashed(rows, longest, trees, False).unionAll(hashed(asks, longest, trees, True))
     placed = with_slots(entries, "tree", ["string", "is_query", "id"])
-    block, half = F.floor(F.col("slot") / block_rows), F.col("slot") % block_rows < block_rows // 2
-    own = F.array(block)
-    nearer = F.array(block, F.when(half & (block > 0), block - 1).otherwise(block + 1))
-    blocks = placed.select("tree", "id", "is_query", F.explode(F.when(F.col("is_query"), nearer).otherwise(own)).alias("block"))
+    some = asks.select(F.col("id").cast("long"), "vector").orderBy(F.xxhash64("id"), "id").limit(measured).toArrow()
+    reach = block_rows // 2
+    if some.num_rows:
+        reach = max(reach, needed_reach(placed, true_neighbours(rows, some, k), recall))
+        block_rows = max(block_rows, min(2 * reach, BLOCK_VALUES // len(some["vector"][0])))
+    # Where a query meets many blocks, a block's queries are dealt to several copies of it.
+    visits = 2 * reach // block_rows + 1
+    copies = max(1, visits * asks.count() // (2 * max(1, rows.count())))
+    slot = F.col("slot")
+    met = F.sequence(F.floor(F.greatest(slot - reach, F.lit(0)) / block_rows), F.floor((slot + reach) / block_rows))
+    own = F.array(F.floor(slot / block_rows))
+    dealt = F.when(F.col("is_query"), F.array(F.pmod(F.xxhash64("id"), F.lit(copies)))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long")))
+    blocks = (placed.select("tree", "id", "is_query", F.explode(F.when(F.col("is_query"), met).otherwise(own)).alias("block"), dealt.alias("_dealt"))
+                    .select("tree", "id", "is_query", "block", F.explode("_dealt").alias("copy")))
     known = rows.withColumn("is_query", F.lit(False)).unionByName(asks.withColumn("is_query", F.lit(True)))
-    found = (blocks.join(known, ["id", "is_query"]).select("tree", "block", "id", "is_query", "vector")
-                   .groupBy("tree", "block").applyInArrow(best_in_block(k + 1), "query long, id long, score double")
+    found = (blocks.join(known, ["id", "is_query"]).select("tree", "block", "copy", "id", "is_query", "vector")
+                   .groupBy("tree", "block", "copy").applyInArrow(best_in_block(k + 1), "query long, id long, score double")
                    .groupBy("query", "id").agg(F.max("score").alias("score")))
     ranked = lambda by: F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "id"))
     top = found.withColumn("place", ranked("query")).where(F.col("place") <= k + 1)
