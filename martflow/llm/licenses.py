@@ -11,6 +11,8 @@ but copyright lines, match nothing.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,28 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
 
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:
+{n[0]} Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+{n[1]} Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution.
+"""
+
+_BSD_NAMES = """{n[2]} Neither the name of the {holder} nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+"""
+
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE {holders} AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE {liable} OR CONTRIBUTORS BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 #: Licence texts and notices by SPDX identifier.
 KNOWN_TEXTS = [
     ("MIT", """MIT License
@@ -57,6 +81,15 @@ substantial portions of the Software.""" + _WARRANTY),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+#: Titles under which the short licences are found; each is also known without a title.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
 #: Spellings that mean the same in a licence, and the one that is kept.
 EQUIVALENT_SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -64,7 +97,7 @@ EQUIVALENT_SPELLINGS = [
     ("organisation", "organization"), ("acknowledgement", "acknowledgment"), ("per cent", "percent"),
 ]
 
-_COPYRIGHT_LINE = r"(?im)^[\s\p{P}]*(copyright\s*(\(c\)|©|\d)|\(c\)\s*\d|©|all rights reserved).*$"
+_COPYRIGHT_LINE = r"(?im)^[\s\p{P}]*(copyright\s*(\(c\)|©|\d|[\[<{]|[^\n]*\b(19|20)\d\d[\s\p{P}]*(all rights reserved[\s\p{P}]*)?$)|\(c\)\s*\d|©|all rights reserved).*$"
 
 
 def canonical_text(text: Column) -> Column:
@@ -76,8 +109,35 @@ def canonical_text(text: Column) -> Column:
     return out
 
 
+def bsd_texts() -> list[tuple[str, str]]:
+    """The BSD licences with numbered or starred conditions and the usual names for the holder."""
+    texts = []
+    for n in (["1.", "2.", "3."], ["*", "*", "*"]):
+        for holders, liable in (("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDERS"),
+                                ("REGENTS", "REGENTS"), ("AUTHOR", "AUTHOR")):
+            start, end = _BSD_START.format(n=n), _BSD_END.format(holders=holders, liable=liable)
+            texts.append(("BSD-2-Clause", start + end))
+            texts += [("BSD-3-Clause", start + _BSD_NAMES.format(n=n, holder=holder) + end)
+                      for holder in ("copyright holder", "copyright holders", "University", "author")]
+    return texts
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The long licences, with and without their title and what follows the terms."""
+    texts = []
+    for file in sorted((files("martflow.llm") / "license_texts").iterdir(), key=lambda f: f.name):
+        whole, end = file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms = whole.partition(end)[0]
+        for text in {whole, terms, terms + end}:
+            texts += [(file.name.removesuffix(".txt"), t) for t in (text, text.strip().partition("\n\n")[2])]
+    return texts
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
+    """``license`` and ``text`` of all known licences and notices."""
+    short = [(name, text.partition("\n")[2]) for name, text in KNOWN_TEXTS if "\n" in text] + bsd_texts()
+    titled = [(name, f"{title}\n{text}") for name, text in short for title in TITLES[name]]
+    return spark.createDataFrame(KNOWN_TEXTS + short + titled + long_texts(), "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id",
