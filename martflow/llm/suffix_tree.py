@@ -7,9 +7,10 @@ context, scaled so that everything adds up to one.  A word is scored at the long
 that is a state.  The root gives each word its add-one share of the training text, and any
 unknown word the share of a word never seen.
 
-Contexts and their continuations must hold ``min_share`` of the training text, so the tree
-has at most ``1 / min_share`` entries per depth and fits a worker.  The counts of all words are
-another matter: they grow with the text, stay in a table, and reach the texts by a join.
+A run of words belongs to the tree when it occurs ``least`` times, however large the training
+text is.  The tree thus grows with the text; it stays in tables and is built by joins.  Each run
+has a weight, such that a text's score is its score by the root plus the weights of all its runs.
+Workers hold the weights of the most frequent runs, and a join brings those of the others.
 
 Tokens are words between ASCII white space, with A-Z lower-cased, and one end per text.  Null
 texts count as empty and consist of the end alone.  Repeated rows are scored one by one.
@@ -17,15 +18,14 @@ texts count as empty and consist of the end alone.  Repeated rows are scored one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.texts import WordHashes, add_text_columns, text_bytes, words_of
+from martflow.llm.texts import WordHashes, add_text_columns, mixed, text_bytes, words_of
 from martflow.session import run_dir
 
 #: Stands for the end of a text; no word hashes to it but by chance.
@@ -34,31 +34,108 @@ END = np.array([1], np.uint64)
 #: Tokens counted together before their counts leave a worker.
 _CHUNK = 2_000_000
 
+#: Bits of the filter that keeps unknown runs out of the join, as a power of two.
+_FILTER_BITS = 27
+
 
 def tokens(text: bytes, hashes: WordHashes) -> np.ndarray:
     return np.concatenate((hashes.of(words_of(text)), END)).view(np.int64)
 
 
-def counted(docs: DataFrame, text: str, start: Callable[[], Callable[[bytes], np.ndarray]]) -> DataFrame:
-    """``key`` and ``n``: how often each value occurs in what a function makes of the texts."""
-    def totals(found: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Keys of runs, from the keys of each run without its last and without its first word."""
+    return mixed(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)).view(np.int64)
+
+
+def runs(text: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Keys of all runs of 1, 2, ... ``longest`` tokens; a token is its own key."""
+    found = [text]
+    for _ in range(longest - 1):
+        found.append(joined(found[-1][:-1], found[-1][1:]))
+    return found
+
+
+def counted(docs: DataFrame, text: str, longest: int) -> DataFrame:
+    """``size``, ``context``, ``suffix`` and ``n`` of all runs; a single word is its own suffix."""
+    def totals(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        levels = zip(*(runs(t, longest) for t in texts), strict=True)
+        shorter = None
+        for size, level in enumerate(levels, 1):
+            keys, first, n = np.unique(np.concatenate(level), return_index=True, return_counts=True)
+            if size == 1:
+                context, suffix = np.zeros_like(keys), keys
+            else:
+                context = np.concatenate([k[:-1] for k in shorter])[first]
+                suffix = np.concatenate([k[1:] for k in shorter])[first]
+            shorter = level
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size)), pa.array(context), pa.array(suffix),
+                                              pa.array(n)], names=["size", "context", "suffix", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert, found, size = start(), [], 0
+        hashes, found, size = WordHashes(), [], 0
         for batch in batches:
             for raw in batch.column(0).to_pylist():
-                found.append(convert(raw))
+                found.append(tokens(raw, hashes))
                 size += len(found[-1])
                 if size > _CHUNK:
-                    yield totals(found)
+                    yield from totals(found)
                     found, size = [], 0
         if found:
-            yield totals(found)
+            yield from totals(found)
+
+    return (docs.select(text_bytes(text).alias("raw")).mapInArrow(run, "size long, context long, suffix long, n long")
+                .groupBy("size", "context", "suffix").agg(F.sum("n").alias("n")))
+
+
+def with_keys(counts: DataFrame) -> DataFrame:
+    """Add the ``key`` of each counted run."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, context, suffix = (batch.column(i).to_numpy() for i in range(3))
+            keys = np.where(size == 1, suffix, joined(context, suffix))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=[*batch.schema.names, "key"])
 
-    return (docs.select(text_bytes(text).alias("raw")).mapInArrow(run, "key long, n long")
-                .groupBy("key").agg(F.sum("n").alias("n")))
+    return counts.mapInArrow(run, "size long, context long, suffix long, n long, key long")
+
+
+def train(docs: DataFrame, folder: str, text: str, depth: int, least: int, ratio: float,
+          discount: float) -> tuple[DataFrame, int, int]:
+    """The tree as a table, and the number of training tokens and of distinct ones.
+
+    The table has the ``key`` of each run, its count ``n``, its ``weight``, and for single words
+    ``root``, the log probability by the root.
+    """
+    spark = docs.sparkSession
+    with_keys(counted(docs, text, depth + 1).where((F.col("size") == 1) | (F.col("n") >= least))).write.partitionBy(
+        "size").parquet(f"{folder}/runs")
+    table = spark.read.schema("context long, suffix long, n long, key long, size int").parquet(f"{folder}/runs")
+    words = table.where("size = 1")
+    size, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    nothing, none = F.lit(None).cast("double"), F.lit(0.0)
+    shorter = words.select("key", "n", F.log10((F.col("n") + 1.0) / F.lit(size + distinct + 1.0)).alias("log_p"))
+    parts = shorter.select("key", "n", F.col("log_p").alias("root"), none.alias("weight"))
+    for length in range(2, depth + 2):
+        before = shorter.select(F.col("key").alias("context"), F.col("n").alias("_all"))
+        after = shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("_shorter"))
+        p = (F.col("n") - discount) / F.col("_all")
+        level = (table.where(F.col("size") == length).join(before, "context").join(after, "suffix")
+                      .withColumn("_p", p).withColumn("_kept", p >= ratio * F.pow(F.lit(10.0), "_shorter")))
+        left = 1 - F.sum(F.pow(F.lit(10.0), "_shorter"))
+        rest = level.where("_kept").groupBy("context").agg(
+            F.log10((1 - F.sum("_p")) / F.greatest(left, F.lit(1e-12))).alias("_rest"))
+        left_over = F.col("_shorter") + F.coalesce("_rest", none)
+        level.join(rest, "context", "left").select(
+            "key", "context", "n", "_rest", F.when(F.col("_kept"), F.log10("_p")).otherwise(left_over).alias("log_p"),
+            F.when(F.col("_kept"), F.log10("_p") - left_over).otherwise(none).alias("weight")).write.parquet(
+            f"{folder}/level{length}")
+        shorter = spark.read.parquet(f"{folder}/level{length}")
+        states = shorter.where("_rest is not null").groupBy("context").agg(F.max("_rest").alias("weight"))
+        parts = (parts.unionByName(shorter.select("key", "n", nothing.alias("root"), "weight"))
+                      .unionByName(states.select(F.col("context").alias("key"), F.lit(0).cast("long").alias("n"),
+                                                 nothing.alias("root"), "weight")))
+    parts.groupBy("key").agg(F.max("n").alias("n"), F.max("root").alias("root"), F.sum("weight").alias("weight")).write.parquet(
+        f"{folder}/tree")
+    return spark.read.parquet(f"{folder}/tree"), size, distinct
 
 
 def places(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -69,172 +146,67 @@ def places(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-@dataclass
-class Depth:
-    """Continued contexts of one length: key = context's index * number of words + next word."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    log_p: np.ndarray  # of the next word after its context; NaN: left to the shorter context
-    log_rest: np.ndarray  # by context: scale of what is left to the shorter context
-
-
-@dataclass
-class SuffixTree:
-    words: np.ndarray  # sorted hashes of frequent words
-    counts: np.ndarray
-    size: int  # training tokens
-    distinct: int  # distinct training tokens
-    min_count: int
-    depths: list[Depth] = field(default_factory=list)
-
-    def log_root(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1.0) / (self.size + self.distinct + 1.0))
-
-    def grams(self, text: np.ndarray) -> list[np.ndarray]:
-        """By length, the index of the known run of words that ends at each token, or -1."""
-        words = places(text, self.words)
-        common = np.where((words >= 0) & (self.counts[words] >= self.min_count), words, -1) if len(
-            self.words) else words
-        found = [common]
-        for depth in self.depths:
-            found.append(places(self.next_keys(found[-1], common), depth.keys))
-        return [words, *found]
-
-    def next_keys(self, runs: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Keys of the runs one word longer; -1 where there is none."""
-        before = np.concatenate(([-1], runs[:-1]))
-        return np.where((before >= 0) & (common >= 0), before * len(self.words) + common, -1)
-
-    def continued(self, text: np.ndarray) -> np.ndarray:
-        """Keys for the next depth: both the run before and its own last words are frequent."""
-        _, *found = self.grams(text)
-        keys = self.next_keys(found[-1], found[0])
-        return keys[(keys >= 0) & (found[-1] >= 0)]
-
-    def log_model(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log probabilities (base 10) by the tree and by the root, and which words are frequent.
-
-        For other words both lack the root's share, which needs the word's count.
-        """
-        words, *found = self.grams(text)
-        known = words >= 0
-        root = np.where(known, self.log_root(self.counts[words]), 0.0) if len(self.words) else np.zeros(len(text))
-        out = root.copy()
-        for depth, runs, longer in zip(self.depths, found, found[1:], strict=False):
-            before = np.concatenate(([-1], runs[:-1]))
-            rest = np.where(before >= 0, depth.log_rest[before], 0.0)
-            own = np.where(longer >= 0, depth.log_p[longer], np.nan) if len(depth.log_p) else np.full(len(text), np.nan)
-            out = np.where(np.isnan(own), out + rest, own)
-        return out, root, known
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, ratio: float, discount: float) -> None:
-        """Add the next depth from the counts of its frequent continued contexts."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        context, word = keys // len(self.words), keys % len(self.words)
-        shorter = self.log_root(self.counts[word])
-        context_counts = self.counts
-        if self.depths:  # the context's last words form a run that the depth before has
-            last = self.depths[-1]
-            context_counts = last.counts
-            suffix, suffix_word = self.suffixes(len(self.depths), context, word)
-            for k, depth in enumerate(self.depths):
-                run, longer = suffix[k], suffix_word[k]
-                own = np.where(longer >= 0, depth.log_p[longer], np.nan)
-                shorter = np.where(np.isnan(own), shorter + depth.log_rest[run], own)
-        p = (counts - discount) / context_counts[context]
-        kept = p >= ratio * 10 ** shorter
-        total = len(context_counts)
-        taken = np.bincount(context[kept], p[kept], total)
-        left = 1 - np.bincount(context[kept], 10 ** shorter[kept], total)
-        with np.errstate(divide="ignore"):
-            log_p = np.where(kept, np.log10(p), np.nan)
-        self.depths.append(Depth(keys, counts, log_p, np.log10((1 - taken) / np.maximum(left, 1e-12))))
-
-    def suffixes(self, length: int, context: np.ndarray, word: np.ndarray) -> tuple[list, list]:
-        """For contexts of ``length`` + 1 words: index of each proper suffix, alone and continued."""
-        n = len(self.words)
-        spelled = []  # the context's words, last first
-        run = context
-        for depth in reversed(self.depths):
-            spelled.append(depth.keys[run] % n)
-            run = depth.keys[run] // n
-        alone, continued = [], []
-        for size in range(1, length + 1):
-            run = spelled[size - 1]
-            for k in range(size - 1):
-                run = places(run * n + spelled[size - 2 - k], self.depths[k].keys)
-            alone.append(run)
-            continued.append(places(run * n + word, self.depths[size - 1].keys))
-        return alone, continued
-
-
-def gathered(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent keys in order, with their counts; their number is bounded by the least count."""
-    table = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["n"].to_numpy()
-
-
-def train(docs: DataFrame, word_counts: DataFrame, text: str, depth: int, min_share: float,
-          table_share: float, ratio: float, discount: float) -> SuffixTree:
-    """Grow the tree depth by depth; each depth is one pass over the training texts."""
-    size, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, int(min_share * size))
-    tree = SuffixTree(*gathered(word_counts, max(2, int(table_share * size))), size, distinct, least)
-    for _ in range(depth):
-        if not len(tree.depths[-1].keys if tree.depths else tree.words):
-            break  # nothing recurs often enough to be continued
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-        def start(shared=shared):
-            known, hashes = shared.value, WordHashes()
-            return lambda raw: known.continued(tokens(raw, hashes))
-
-        tree.grow(*gathered(counted(docs, text, start), least), ratio, discount)
-    return tree
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for all keys.  Its size is fixed; when full, it only lets more pass."""
+    bit = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    found = (keys.select(F.shiftright(bit, 5).alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bits"))
+                 .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
+    out = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & ((1 << _FILTER_BITS) - 1)
+    return (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep: list[str] | None = None,
-                depth: int = 2, min_share: float = 1e-6, table_share: float = 2.5e-7,
+                depth: int = 2, least: int = 2, table_share: float = 1e-6,
                 ratio: float = 2.0, discount: float = 0.5) -> DataFrame:
     """Score each text by a tree learned from the texts of ``training``.
 
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (by the root alone) and ``score``, both log probabilities to base 10.
+    ``table_share`` is the share of the training text from which on workers hold a run's weight;
+    it does not change the scores.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "suffix_tree")
-
-    def count_words():
-        hashes = WordHashes()
-        return lambda raw: tokens(raw, hashes)
-
-    counted(training, text, count_words).write.parquet(f"{folder}/words")
-    word_counts = spark.read.parquet(f"{folder}/words")
-    tree = train(training, word_counts, text, depth, min_share, table_share, ratio, discount)
-    shared = spark.sparkContext.broadcast(tree)
+    tree, size, distinct = train(training, folder, text, depth, least, ratio, discount)
+    frequent = F.col("n") >= max(2, int(table_share * size))
+    table = tree.where(frequent).toArrow().sort_by("key")  # at most 1 / table_share runs of each length
+    others = tree.where(~frequent & (F.col("root").isNotNull() | (F.col("weight") != 0)))
+    columns = [table["key"].to_numpy(), table["root"].to_numpy(), table["weight"].to_numpy(), key_filter(others)]
+    shared = spark.sparkContext.broadcast(columns)
+    unseen = float(-np.log10(size + distinct + 1.0))
 
     def start():
-        known_tree, hashes = shared.value, WordHashes()
+        (keys, roots, weights, bits), hashes = shared.value, WordHashes()
 
         def convert(raw: bytes) -> tuple:
-            found = tokens(raw, hashes)
-            model, root, known = known_tree.log_model(found)
-            return len(found), int(known.sum()), float(root.sum()), float(model.sum()), found[~known]
+            found = runs(tokens(raw, hashes), depth + 1)
+            every = np.concatenate(found)
+            at = places(every, keys)
+            held = at[at >= 0]
+            words = at[:len(found[0])]
+            words = words[words >= 0]
+            root = float(roots[words].sum()) + unseen * (len(found[0]) - len(words))
+            rare = every[at < 0]
+            return len(found[0]), len(words), root, float(weights[held].sum()), rare[may_hold(bits, rare)]
         return convert
 
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     keep = [c for c in (docs.columns if keep is None else keep) if c not in new]
-    parts = add_text_columns(docs, text, "_tokens long, _known long, _root double, _model double, _rare array<long>",
+    parts = add_text_columns(docs, text, "_tokens long, _known long, _root double, _weight double, _rare array<long>",
                              start, keep).withColumn("_row", F.monotonically_increasing_id())
     parts.write.parquet(f"{folder}/parts")  # the row numbers must not change between the two uses
     parts = spark.read.parquet(f"{folder}/parts")
-    share = F.log10((F.coalesce("n", F.lit(0)) + 1.0) / F.lit(float(tree.size + tree.distinct + 1)))
-    rare = (parts.select("_row", F.explode("_rare").alias("key")).join(word_counts, "key", "left")
-                 .groupBy("_row").agg(F.sum(share).alias("_rare_root"), F.count("n").alias("_rare_known")))
-    rest = F.coalesce("_rare_root", F.lit(0.0))
+    rare = (parts.select("_row", F.explode("_rare").alias("key")).join(others, "key")
+                 .groupBy("_row").agg(F.sum(F.col("root") - F.lit(unseen)).alias("_rare_root"),
+                                      F.count("root").alias("_rare_known"), F.sum("weight").alias("_rare_weight")))
+    base = F.col("_root") + F.coalesce("_rare_root", F.lit(0.0))
     return parts.join(rare, "_row", "left").select(
         *keep, F.col("_tokens").alias("n_tokens"), (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tree.size).cast("long").alias("train_tokens"), (F.col("_root") + rest).alias("base_score"),
-        (F.col("_model") + rest).alias("score"))
+        F.lit(size).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("_weight") + F.coalesce("_rare_weight", F.lit(0.0))).alias("score"))
