@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (byte_bpe, decontamination, licenses, near_duplicates, neighbours, quality,
-                          sharding, suffix_tree, token_counts, url_filter)
+from martflow.llm import (byte_bpe, decontamination, lexical_search, licenses, near_duplicates, neighbours, quality,
+                          sharding, suffix_tree, token_counts, toxicity, url_filter)
 from martflow.sources.tables import read_table
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -92,3 +92,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents; one fold in five is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.train(docs, read_table(spark, folder, "labels"), fold("doc_id", 5) != 0)
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
