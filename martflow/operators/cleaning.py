@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import NULL_TOKENS, col_, is_blank, null_tokens, sanitize, strip
-from martflow.schema import EMPTY_COLUMNS, RAW_COLUMNS
+from martflow.schema import EMPTY_HEADERS, RAW_COLUMNS
 from martflow.sources.landing import DEFAULT_ENCODINGS, detect_encoding, file_records
 
 LENIENT_KEYWORDS = ("cd1", "dataset")
@@ -27,7 +27,6 @@ _ACCENTED = [chr(c) for c in range(0xC0, 0x250)
 ACCENT_FROM = "".join(_ACCENTED)
 ACCENT_TO = "".join(unicodedata.normalize("NFD", ch)[0] for ch in _ACCENTED)
 
-EMPTY_POSITIONS = [RAW_COLUMNS.index(c) + 1 for c in EMPTY_COLUMNS]
 
 
 def is_lenient(file_name: str | Column, keywords: tuple[str, ...] = LENIENT_KEYWORDS) -> Column:
@@ -48,7 +47,7 @@ def with_policy(files: DataFrame, keywords: tuple[str, ...] = LENIENT_KEYWORDS)
                               .otherwise(F.lit("failed"))))
 
 
-def _has_content(fields: Column, width: int) -> Column:
+def has_content(fields: Column, width: int) -> Column:
     """Some of the first ``width`` fields is neither null nor blank."""
     return F.exists(F.slice(fields, 1, width), lambda x: ~is_blank(x))
 
@@ -62,7 +61,7 @@ def fields_to_columns(rows: DataFrame, fields: str = "_fields",
     constraint propagation grow exponentially.
     """
     if drop_empty:
-        rows = rows.where(_has_content(F.col(fields), len(RAW_COLUMNS)))
+        rows = rows.where(has_content(F.col(fields), len(RAW_COLUMNS)))
     return rows.select("file_name", "record_no",
                        *[F.try_element_at(fields, F.lit(i + 1)).alias(c)
                          for i, c in enumerate(RAW_COLUMNS)])
@@ -75,16 +74,6 @@ def raw_records(landing: DataFrame, drop_empty: bool = False) -> DataFrame:
     return fields_to_columns(rows, drop_empty=drop_empty)
 
 
-def drop_empty_records(records: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop records whose cells are all null or blank; others are kept unchanged.
-
-    Meant for stored records (plain columns); pipelines that build the
-    columns from a field array use ``raw_records(drop_empty=True)``.
-    """
-    cols = cols or RAW_COLUMNS
-    return records.where(_has_content(F.array(*cols), len(cols)))
-
-
 def policy_files(landing: DataFrame, order: tuple[str, ...] = DEFAULT_ENCODINGS,
                  keywords: tuple[str, ...] = LENIENT_KEYWORDS,
                  headers_only: bool = False) -> DataFrame:
@@ -135,11 +124,11 @@ def clean_accepted(records: DataFrame) -> DataFrame:
 
 def source_headers(landing: DataFrame) -> DataFrame:
     """Each file's headers with their staging column name and whether they are staged."""
-    files = file_records(landing, headers_only=True)
+    files = file_records(landing, detect_encoding("content"), headers_only=True)
     rows = files.select("file_name", F.posexplode("fields").alias("_pos", "encabezado"))
-    return rows.select("file_name", (F.col("_pos") + 1).cast("int").alias("posicion"),
-                       "encabezado", header_column("encabezado").alias("columna"),
-                       (~(F.col("_pos") + 1).isin(EMPTY_POSITIONS)).alias("staged"))
+    return rows.select("file_name", (F.col("_pos") + 1).cast("int").alias("posicion"), "encabezado",
+                       header_column("encabezado").alias("columna")).withColumn(
+        "staged", ~F.coalesce(F.col("columna"), F.lit("")).isin(EMPTY_HEADERS))
 
 
 def header_column(h: str | Column) -> Column:
@@ -153,12 +142,3 @@ def header_column(h: str | Column) -> Column:
     return (F.when(s == "aniopecosa", F.lit("anio_pecosa"))
              .when(s == "mespecosa", F.lit("mes_pecosa"))
              .otherwise(s))
-
-
-def write_cleaned_files(cleaned: DataFrame, out_dir: str) -> None:
-    """One ';' CSV folder with header per accepted file (``file_name=<name>``)."""
-    (cleaned.repartition("file_name").sortWithinPartitions("file_name", "record_no")
-            .drop("record_no").write.mode("errorifexists").partitionBy("file_name")
-            .options(sep=";", header=True, quote='"', escape='"',
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .csv(out_dir))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow.functions.text import sanitize
-from martflow.operators import cleaning
+from martflow.operators import cleaning, publishing
 from martflow.plans import sql_parts as q
 from martflow.schema import RAW_COLUMNS
+from martflow.session import run_dir
 from martflow.sources.landing import detect_encoding, has_bom
 from martflow.sources.tables import read_table
 
@@ -40,6 +41,11 @@ def clean_raw_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_drops(_landing(spark, data_dir))
 
 
+def publish_cleaned_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a cleaned file per accepted drop under ``out_dir``, archive the drop and report on it."""
+    return publishing.publish(_landing(spark, data_dir), out_dir or run_dir(spark, "published"))
+
+
 def map_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.source_headers(_landing(spark, data_dir))
 

@@ -25,6 +25,14 @@ EMPTY_COLUMNS: list[str] = [
     "fec_llegada_destino",
 ]
 
+# The same seven columns by the names that the source's own headers map to.
+EMPTY_HEADERS: list[str] = [
+    "fecha_entrega_cargo_pecosa", "fec_ent_pecosa_en_recepcion_de_almacen_tramite",
+    "fec_salida_pecosa_y_producto_del_almacen_segun_transportista_programacion", "fec_de_rec_en_alm_para_atencion",
+    "fec_llegada_producto_a_destino_segun_transportista_programacion", "fec_de_llegada_a_destino_segun_dares",
+    "fec_llegada_del_producto_a_destino",
+]
+
 STAGED_COLUMNS: list[str] = [c for c in RAW_COLUMNS if c not in EMPTY_COLUMNS]
 
 # The eight date columns that survive staging.

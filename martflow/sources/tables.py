@@ -35,6 +35,24 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files inside ``path``."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a finished file to its final name in one step; a file already there stays."""
+    fs, to = _fs(spark, target)
+    if fs.exists(to):
+        return False
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_fs(spark, source)[1], to):
+        raise OSError(f"cannot move {source} to {target}")
+    return True
+
+
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Complete version folders of a versioned table, oldest first."""
     fs, p = _fs(spark, root)

@@ -12,7 +12,8 @@ from martflow.schema import RAW_COLUMNS
 from martflow.sources.tables import read_table
 
 HEADER = ";".join(["DISA_DIRESA", "Codigo Destino", "Punto_Destino", "Estrategias", "Responsable",
-                   "Año_CD"] + [f"C{i}" for i in range(7, 38)])
+                   "Año_CD"] + [f"C{i}" for i in range(7, 18)]
+                  + ["Fecha Entrega Cargo PECOSA"] + [f"C{i}" for i in range(19, 38)])
 
 
 def _line(*first, width=37):
@@ -160,3 +161,13 @@ def test_sanitize_matches_sql(spark, odd):
 
 def test_raw_columns_width():
     assert len(RAW_COLUMNS) == 37
+
+
+def test_headers_map_alike_in_any_encoding_and_place(spark):
+    names = ["AñoPECOSA", "Fec llegada de producto", "FEC de llegada a destino según DARES", "Cantidades"]
+    files = [(f"{code}{step}", dt.datetime(2024, 1, 1), bytearray(";".join(names[::step]).encode(code)))
+             for code in ("utf-8", "utf-8-sig", "cp1252") for step in (1, -1)]
+    landing = spark.createDataFrame(files, "file_name string, arrived_at timestamp, content binary")
+    got = {(r.encabezado, r.columna, r.staged) for r in cleaning.source_headers(landing).collect()}
+    assert got == set(zip(names, ["anio_pecosa", "fec_llegada_de_producto", "fec_de_llegada_a_destino_segun_dares", "cantidades"],
+                          [True, True, False, True], strict=True))
