@@ -9,7 +9,8 @@ One hash function orders all shingles, and a document's sketch is its smallest h
    keeps passages that many unrelated documents quote from joining them all.
 3. In each list the members are compared with one of them, the hub.  The similarity of the
    merged sketches rules out most false pairs, and the full shingle sets confirm the rest.
-   That joins most groups of copies at the cost of one pair per copy.
+   A document meets its first hub first, and the next ones only while links have not yet led it
+   to them.  That joins most groups of copies at the cost of one pair per copy.
 4. Members that are still apart from their hub are compared with all that share a list with
    it, in blocks of bounded size, so no link is lost because a list is long.
 
@@ -41,6 +42,8 @@ SKETCH, RUN = 64, 3
 LEAST_RUNS = 9
 #: Sketches err by 0.05 at a similarity of 0.8; pairs this far below it are still confirmed.
 MARGIN = 0.25
+#: Hubs of a document that are compared in one pass: the first, the next two, and the others.
+PASSES = [(1, 1), (2, 3), (4, SKETCH + 2)]
 #: Documents of either side that are compared in one block.
 BLOCK = 256
 
@@ -118,6 +121,13 @@ def similar(pairs: DataFrame, sets: DataFrame, column: str, least: float, limit:
     return full.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one component yet."""
+    of = lambda end: roots.select(F.col("id").alias(end), F.col("component").alias(f"component_{end}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                 .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+
+
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all sets on the left with all on the right."""
     both = np.intersect1d(np.concatenate(left), np.concatenate(right))
@@ -224,11 +234,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     hub = F.min(F.struct(F.xxhash64("id").alias("order"), F.col("id").alias("hub"), F.col("n").alias("hub_n")))
     hubs = stored(lists.groupBy("run").agg(hub.alias("h")).select("run", "h.hub", "h.hub_n"), "hubs")
     sizes_fit = F.least("n", "hub_n") >= F.greatest("n", "hub_n") * F.lit(similarity - 1e-9)
-    near = stored(lists.join(hubs, "run").select("id", "n", "hub", "hub_n").distinct(), "near")
-    pairs = near.where(F.col("id") != F.col("hub")).where(sizes_fit).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    likely = similar(pairs, sketches, "sketch", similarity - MARGIN, SKETCH)
-    links = stored(similar(likely, sets, "shingles", similarity, None), "links")
-    roots = stored(connected_components(links), "components")
+    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("hub"), "hub"))
+    near = stored(lists.join(hubs, "run").select("id", "n", "hub", "hub_n").distinct().withColumn("turn", turn), "near")
+    pairs = near.where(F.col("id") != F.col("hub")).where(sizes_fit).select(F.col("id").alias("a"), F.col("hub").alias("b"), "turn")
+    links = roots = None
+    for first, last in PASSES:
+        apart = pairs.where(F.col("turn").between(first, last)).select("a", "b")
+        if roots is not None:
+            apart = still_apart(apart, roots)
+        likely = similar(apart, sketches, "sketch", similarity - MARGIN, SKETCH)
+        found = stored(similar(likely, sets, "shingles", similarity, None), f"links{first}")
+        if roots is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = stored(connected_components(links), f"components{first}")
     rest = stored(links_in_blocks(near, roots, sets, similarity), "more_links")
     if not rest.isEmpty():
         roots = connected_components(links.union(rest))

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ END = np.array([1], np.uint64)
 #: Tokens counted together before their counts leave a worker.
 _CHUNK = 2_000_000
 
-#: Bits of the filter that keeps unknown runs out of the join, as a power of two.
-_FILTER_BITS = 27
+#: Bits of a filter for each run that it holds, and the most bits it has, as a power of two.
+_BITS_PER_RUN, _MOST_BITS = 8, 29
 
 
 def tokens(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -55,47 +56,46 @@ def runs(text: np.ndarray, longest: int) -> list[np.ndarray]:
     return found
 
 
-def counted(docs: DataFrame, text: str, longest: int) -> DataFrame:
-    """``size``, ``context``, ``suffix`` and ``n`` of all runs; a single word is its own suffix."""
-    def totals(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        levels = zip(*(runs(t, longest) for t in texts), strict=True)
-        shorter = None
-        for size, level in enumerate(levels, 1):
-            keys, first, n = np.unique(np.concatenate(level), return_index=True, return_counts=True)
-            if size == 1:
-                context, suffix = np.zeros_like(keys), keys
-            else:
-                context = np.concatenate([k[:-1] for k in shorter])[first]
-                suffix = np.concatenate([k[1:] for k in shorter])[first]
-            shorter = level
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size)), pa.array(context), pa.array(suffix),
-                                              pa.array(n)], names=["size", "context", "suffix", "n"])
+def counted(docs: DataFrame, text: str, size: int, shorter: Broadcast | None = None) -> DataFrame:
+    """``context``, ``suffix``, ``key`` and ``n`` of the runs of ``size`` tokens; a word is its own suffix.
+
+    ``shorter`` is a filter of the runs one shorter that are kept.  A longer run cannot occur more
+    often than either of the two in it, so others are not counted.
+    """
+    def totals(texts: list[np.ndarray]) -> pa.RecordBatch:
+        if size == 1:
+            keys, n = np.unique(np.concatenate(texts), return_counts=True)
+            columns = np.zeros_like(keys), keys, n
+        else:
+            before = [runs(t, size - 1)[-1] for t in texts]
+            context, suffix = np.concatenate([k[:-1] for k in before]), np.concatenate([k[1:] for k in before])
+            likely = may_hold(shorter.value, context) & may_hold(shorter.value, suffix)
+            context, suffix = context[likely], suffix[likely]
+            _, first, n = np.unique(joined(context, suffix), return_index=True, return_counts=True)
+            columns = context[first], suffix[first], n
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "suffix", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, found, size = WordHashes(), [], 0
+        hashes, found, held = WordHashes(), [], 0
         for batch in batches:
             for raw in batch.column(0).to_pylist():
                 found.append(tokens(raw, hashes))
-                size += len(found[-1])
-                if size > _CHUNK:
-                    yield from totals(found)
-                    found, size = [], 0
+                held += len(found[-1])
+                if held > _CHUNK:
+                    yield totals(found)
+                    found, held = [], 0
         if found:
-            yield from totals(found)
-
-    return (docs.select(text_bytes(text).alias("raw")).mapInArrow(run, "size long, context long, suffix long, n long")
-                .groupBy("size", "context", "suffix").agg(F.sum("n").alias("n")))
-
+            yield totals(found)
 
-def with_keys(counts: DataFrame) -> DataFrame:
-    """Add the ``key`` of each counted run."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, context, suffix = (batch.column(i).to_numpy() for i in range(3))
-            keys = np.where(size == 1, suffix, joined(context, suffix))
+            context, suffix = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            keys = suffix if size == 1 else joined(context, suffix)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=[*batch.schema.names, "key"])
 
-    return counts.mapInArrow(run, "size long, context long, suffix long, n long, key long")
+    counts = (docs.select(text_bytes(text).alias("raw")).mapInArrow(run, "context long, suffix long, n long")
+                  .groupBy("context", "suffix").agg(F.sum("n").alias("n")))
+    return counts.mapInArrow(keyed, "context long, suffix long, n long, key long")
 
 
 def train(docs: DataFrame, folder: str, text: str, depth: int, least: int, ratio: float,
@@ -106,10 +106,14 @@ def train(docs: DataFrame, folder: str, text: str, depth: int, least: int, ratio
     ``root``, the log probability by the root.
     """
     spark = docs.sparkSession
-    with_keys(counted(docs, text, depth + 1).where((F.col("size") == 1) | (F.col("n") >= least))).write.partitionBy(
-        "size").parquet(f"{folder}/runs")
-    table = spark.read.schema("context long, suffix long, n long, key long, size int").parquet(f"{folder}/runs")
-    words = table.where("size = 1")
+    kept = None
+    for length in range(1, depth + 2):
+        if length > 1:
+            before = spark.read.parquet(f"{folder}/runs{length - 1}").where(F.col("n") >= least)
+            kept = spark.sparkContext.broadcast(key_filter(before))
+        found = counted(docs, text, length, kept)
+        (found if length == 1 else found.where(F.col("n") >= least)).write.parquet(f"{folder}/runs{length}")
+    words = spark.read.parquet(f"{folder}/runs1")
     size, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     nothing, none = F.lit(None).cast("double"), F.lit(0.0)
     shorter = words.select("key", "n", F.log10((F.col("n") + 1.0) / F.lit(size + distinct + 1.0)).alias("log_p"))
@@ -118,7 +122,7 @@ def train(docs: DataFrame, folder: str, text: str, depth: int, least: int, ratio
         before = shorter.select(F.col("key").alias("context"), F.col("n").alias("_all"))
         after = shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("_shorter"))
         p = (F.col("n") - discount) / F.col("_all")
-        level = (table.where(F.col("size") == length).join(before, "context").join(after, "suffix")
+        level = (spark.read.parquet(f"{folder}/runs{length}").join(before, "context").join(after, "suffix")
                       .withColumn("_p", p).withColumn("_kept", p >= ratio * F.pow(F.lit(10.0), "_shorter")))
         left = 1 - F.sum(F.pow(F.lit(10.0), "_shorter"))
         rest = level.where("_kept").groupBy("context").agg(
@@ -147,17 +151,21 @@ def places(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for all keys.  Its size is fixed; when full, it only lets more pass."""
-    bit = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-    found = (keys.select(F.shiftright(bit, 5).alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bits"))
+    """Bits that are set for all keys, a power of two of them by the number of keys.
+
+    Beyond ``_MOST_BITS`` the filter gets fuller and lets more unknown keys pass.
+    """
+    power = min(_MOST_BITS, max(10, (keys.count() * _BITS_PER_RUN).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit((1 << power) - 1))
+    found = (keys.select(F.shiftright(bit, 5).cast("int").alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bits"))
                  .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
-    out = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
+    out = np.zeros(1 << (power - 5), np.uint32)
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & ((1 << _FILTER_BITS) - 1)
+    at = keys & (32 * len(bits) - 1)
     return (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
 
 

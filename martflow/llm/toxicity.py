@@ -76,7 +76,8 @@ def evidence(text: bytes, plain: zstandard.ZstdCompressor, toxic: zstandard.Zstd
     return np.concatenate((hits / max(1, len(found)), np.log1p(hits)))
 
 
-Passages = list[tuple[int, list[bytes]]]
+#: A number for the text and some words of it, between blanks.
+Passages = list[tuple[int, bytes]]
 
 
 def texts_with(passages: Passages, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ def texts_with(passages: Passages, hashes: WordHashes) -> tuple[np.ndarray, np.n
     add nothing.
     """
     ends = [b""]
-    words = [hashes.of(ends + p + ends) for _, p in passages]
+    words = [hashes.of(ends + p.split() + ends) for _, p in passages]
     owners = np.repeat([t for t, _ in passages], [len(w) - 2 for w in words])
     middles = np.concatenate([w[1:-1] for w in words]).view(np.int64)
     first = np.unique(np.concatenate([gram_hashes(w, 3) for w in words]), return_index=True)[1]
@@ -104,13 +105,13 @@ def toxic_words(toxic: Passages, ordinary: Passages) -> list[bytes]:
     nats = n * np.log(n / (both * share)) + elsewhere * np.log(np.maximum(elsewhere, 1) / (both * (1 - share)))
     clear = (nats >= LEAST_EVIDENCE) & (n >= LEAST_LIFT * share * both)
     weight = dict(zip(words[clear].tolist(), nats[clear].tolist(), strict=True))
-    found = {w: weight[h] for _, p in toxic for w, h in zip(p, hashes.of(p).view(np.int64).tolist(), strict=True) if h in weight}
+    found = {w: weight[h] for _, p in toxic for w, h in zip(p.split(), hashes.of(p.split()).view(np.int64).tolist(), strict=True) if h in weight}
     return sorted(found, key=lambda w: (found[w], w))
 
 
 def ordinary_dictionary(passages: Passages) -> bytes:
     """What the passages repeat, or the passages themselves if they are too few to train on."""
-    samples = [w for _, p in passages for w in windows(p)]
+    samples = [w for _, p in passages for w in windows(p.split())]
     try:
         return zstandard.train_dictionary(ORDINARY_BYTES, samples, k=16, d=6, level=3).as_bytes()
     except zstandard.ZstdError:
@@ -130,8 +131,8 @@ def gathered_passages(texts: DataFrame, text: str, limit: int) -> Passages:
     raw = text_bytes(text)
     rows = (texts.select(F.xxhash64(raw), raw).mapInArrow(run, "number long, passage binary")
                  .groupBy("passage").agg(F.min("number").alias("number"))
-                 .orderBy(F.xxhash64("passage"), "passage").limit(limit).collect())
-    return sorted((r.number, bytes(r.passage).split()) for r in rows)
+                 .orderBy(F.xxhash64("passage"), "passage").limit(limit).toArrow())
+    return sorted(zip(rows["number"].to_pylist(), rows["passage"].to_pylist(), strict=True))
 
 
 def calibrated(x: np.ndarray, y: np.ndarray, decay: float = 0.3, steps: int = 30) -> tuple[np.ndarray, float]:
