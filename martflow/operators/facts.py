@@ -17,13 +17,14 @@ from martflow.schema import FACT_COLUMNS, FACT_DATE_KEYS, SCORE_TYPE
 
 
 def build_dispatch_fact(lines: DataFrame, products: DataFrame, locations: DataFrame,
-                        strategies: DataFrame, keep_line_id: bool = False) -> DataFrame:
+                        strategies: DataFrame, keep_line_id: bool = False,
+                        keep: list[str] | None = None) -> DataFrame:
     """The 23-column fact, one row per extract line (repeats kept).
 
     Lines are standardized as in staging, then looked up in the three
     dimensions (smallest id per key, 0 on a miss).  The whole build is one
     scan, three broadcast lookups and a projection.  ``keep_line_id`` adds
-    source_file and line_no after the fact columns.
+    source_file and line_no after the fact columns, and ``keep`` names further staged ones.
     """
     staged = stage_dispatch_extract(lines, iso_dates=False)
     d = {c: F.col(c) for c in ["fec_pedido", "fec_emision_pecosa", "fecha_cargo_pecosa",
@@ -56,7 +57,8 @@ def build_dispatch_fact(lines: DataFrame, products: DataFrame, locations: DataFr
         F.col("total").try_cast("decimal(14,2)").alias("monto_total"),
         days_between(d["fec_vencimiento"], emision).alias("dias_vida_util_lote_emision"),
         F.lit(None).cast(SCORE_TYPE).alias("riesgo_sal"),
-        *([F.col("source_file"), F.col("line_no")] if keep_line_id else []))
+        *([F.col("source_file"), F.col("line_no")] if keep_line_id else []),
+        *(keep or []))
 
 
 def with_issue_month(fact: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from martflow.functions.codes import cold_chain_label, risk_band, warehouse_id
 from martflow.functions.text import business_key
 from martflow.operators import dimensions as dims
-from martflow.operators import facts, loads, staging
+from martflow.operators import facts, loads, monthly_loads, staging
 from martflow.plans import sql_parts as q
 from martflow.schema import DATE_COLUMNS, FACT_DATE_KEYS, STAGED_COLUMNS, TEXT_DEFAULTS
+from martflow.session import run_dir
 from martflow.sources.tables import read_table
 
 
@@ -51,6 +52,13 @@ def build_dispatch_fact(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _t(spark, data_dir, "mart_strategies"))
 
 
+def load_extracts_by_month(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the extract files that ``store`` lacks into the fact kept there by issue month."""
+    return monthly_loads.load_files(read_table(spark, data_dir, "dispatch_lines"), _t(spark, data_dir, "mart_products"),
+                                    _t(spark, data_dir, "mart_locations"), _t(spark, data_dir, "mart_strategies"),
+                                    store or run_dir(spark, "fact_by_month"))
+
+
 def role_playing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.role_playing_dates(_t(spark, data_dir, "mart_facts"))
 
