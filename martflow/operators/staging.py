@@ -52,11 +52,6 @@ def typed_value(c: str, v: Column, iso_dates: bool = True) -> Column:
     return v.alias(c)
 
 
-def staged_columns(lines: DataFrame) -> dict[str, Column]:
-    """Staged value of each of the 30 kept columns, as expressions over raw lines."""
-    return {c: typed_value(c, clean_text(c)) for c in STAGED_COLUMNS}
-
-
 def stage_dispatch_extract(lines: DataFrame, iso_dates: bool = True) -> DataFrame:
     """The 30-column typed staging rows of raw extract lines, one per line, repeats kept.
 
