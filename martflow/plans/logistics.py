@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.numbers import ratio_rounded
-from martflow.operators import batch_load
+from martflow.operators import batch_ledger, batch_load
 from martflow.plans import sql_parts as q
 from martflow.plans.kpi import SLA_DAYS
 from martflow.session import run_dir
@@ -63,6 +63,13 @@ def load_logistics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batches(*tables, run_dir(spark, "logistics_mart")).select(*REPORT_COLUMNS)
 
 
+def load_new_batches(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the batches that the fact in ``store`` lacks; one row per batch with what it did."""
+    tables = [read_table(spark, data_dir, t) for t in (
+        "dispatch_batches", "mart_products", "mart_locations", "mart_strategies")]
+    return batch_ledger.load_new_batches(*tables, store or run_dir(spark, "batch_ledger"))
+
+
 def kpi_supplier_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each supplier's notes moved a month, and how many left within the service level."""
     return supplier_fill_rate(load_logistics_mart(spark, data_dir), read_table(spark, data_dir, "warehouse_exits"))
@@ -123,3 +130,33 @@ g AS (
 )
 SELECT *, {q.ratio('notas_en_plazo', 'notas', 100)} AS pct_en_plazo FROM g
 """
+
+_VALUES = ("fecha_pecosa, cod_ue, ruc_proveedor, es_refrigerado IS NOT DISTINCT FROM 1, estrategia, meta, "
+           "cantidad_despachada, date_diff('day', fecha_creacion_registro, fecha_pecosa)")
+
+LOAD_NEW_BATCHES_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM dispatch_batches),
+sound AS (
+  SELECT * FROM rows WHERE nro_pecosa IS NOT NULL AND codigo_siga IS NOT NULL AND fecha_creacion_registro IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY batch_no, nro_pecosa, codigo_siga) = 1
+), outcome AS (
+  SELECT batch_no, row_number() OVER w = 1 AS is_new, row({_VALUES}) AS now, lag(row({_VALUES})) OVER w AS before
+  FROM sound WINDOW w AS (PARTITION BY nro_pecosa, codigo_siga ORDER BY batch_no)
+), done AS (
+  SELECT batch_no, count(*) AS sound, count(*) FILTER (WHERE is_new) AS insertados,
+         count(*) FILTER (WHERE NOT is_new AND now IS DISTINCT FROM before) AS actualizados FROM outcome GROUP BY 1
+), members AS (
+  SELECT min(batch_no) AS batch_no FROM rows WHERE codigo_siga NOT IN (SELECT codigo_siga FROM mart_products WHERE codigo_siga IS NOT NULL) GROUP BY codigo_siga
+  UNION ALL SELECT min(batch_no) FROM rows WHERE cod_ue NOT IN (SELECT codigo_destino FROM mart_locations WHERE codigo_destino IS NOT NULL) GROUP BY cod_ue
+  UNION ALL SELECT min(batch_no) FROM rows WHERE ruc_proveedor IS NOT NULL GROUP BY ruc_proveedor
+  UNION ALL SELECT min(batch_no) FROM rows r WHERE estrategia IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM mart_strategies s WHERE s.estrategia = r.estrategia AND s.meta IS NOT DISTINCT FROM r.meta) GROUP BY estrategia, meta
+), added AS (SELECT batch_no, count(*) AS n FROM members GROUP BY 1),
+given AS (SELECT batch_no, count(*) AS filas FROM dispatch_batches GROUP BY 1),
+kept AS (SELECT batch_no, count(*) AS n FROM rows GROUP BY 1)
+SELECT g.batch_no, filas, filas - k.n AS repetidas, k.n - coalesce(sound, 0) AS cuarentena,
+       coalesce(insertados, 0) AS insertados, coalesce(actualizados, 0) AS actualizados,
+       coalesce(sound - insertados - actualizados, 0) AS sin_cambio, coalesce(a.n, 0) AS miembros_nuevos,
+       CAST(sum(coalesce(insertados, 0)) OVER (ORDER BY g.batch_no) AS BIGINT) AS hechos
+FROM given g JOIN kept k USING (batch_no) LEFT JOIN done USING (batch_no) LEFT JOIN added a USING (batch_no)
+"""

@@ -18,6 +18,10 @@ def strip(x: str) -> str:
     return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
+def without_white_space(x: str) -> str:
+    return f"regexp_replace({x}, '{_WS}', '', 'g')"
+
+
 def quoted_list(values: list[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
