@@ -80,7 +80,7 @@ def test_lots_by_hand(spark):
 
 
 def test_forecast_of_equal_months_and_against_the_month_before(spark, sf001):
-    units = spark.createDataFrame([("d", "p", t, 7) for t in range(24280, 24300)], "disa_diresa string, codigo_siga string, t int, units long")
+    units = spark.createDataFrame([("d", "p", t, 7) for t in range(24276, 24300)], "disa_diresa string, codigo_siga string, t int, units long")
     assert {(r.unidades, r.pronostico) for r in demand.forecast(units).collect()} == {(7, 7.0), (None, 7.0)}
     found = {(r[0], r[1], r.mes): r for r in follow_up.forecast_product_demand(spark, sf001).collect()}
     own = naive = 0
