@@ -97,7 +97,8 @@ EQUIVALENT_SPELLINGS = [
     ("organisation", "organization"), ("acknowledgement", "acknowledgment"), ("per cent", "percent"),
 ]
 
-_COPYRIGHT_LINE = r"(?im)^[\s\p{P}]*(copyright\s*(\(c\)|©|\d|[\[<{]|[^\n]*\b(19|20)\d\d[\s\p{P}]*(all rights reserved[\s\p{P}]*)?$)|\(c\)\s*\d|©|all rights reserved).*$"
+# The leading class holds no line breaks, so that each line is read once.
+_COPYRIGHT_LINE = r"(?im)^[\h\f\x0B\p{P}]*(copyright\s*(\(c\)|©|\d|[\[<{]|[^\n]*\b(19|20)\d\d[\s\p{P}]*(all rights reserved[\s\p{P}]*)?$)|\(c\)\s*\d|©|all rights reserved).*$"
 
 
 def canonical_text(text: Column) -> Column:

@@ -35,10 +35,13 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def canonical_forms(host: Column, path: Column) -> Column:
-    """Every rule that would fit: suffixes of the host times folders of the path."""
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+def canonical_forms(host: Column, path: Column, most_labels: int, most_folders: int) -> Column:
+    """Every rule that would fit: suffixes of the host times folders of the path.
+
+    Forms with more labels or folders than any rule has are left out, so long URLs have few.
+    """
+    labels, folders = F.split(host, r"\."), F.split(path, "/", most_folders + 1)
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.transform(F.sequence(F.lit(1), F.size(folders) - 1),
                          lambda i: F.concat(F.array_join(F.slice(folders, F.lit(1), i), "/"), F.lit("/")))
@@ -90,13 +93,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: list[
                                     F.expr("substring(rule, length(substring_index(rule, '/', 1)) + 1)")).alias("rule"),
                            "verdict")
                    .groupBy("rule").agg(F.max("verdict").alias("_listed_verdict")))
+    host = F.substring_index("rule", "/", 1)
+    longest = listed.agg(F.max(F.size(F.split(host, r"\."))), F.max(F.size(F.split("rule", "/")) - 1)).first()
+    most_labels, most_folders = [max(1, n or 0) for n in longest]
     words, blocks = bloom_filter(listed)
     form = F.col("_form")
     may_be_listed = F.get(words, block_of(form, blocks)).bitwiseAND(mask_of(form)) == mask_of(form)
     rows = (pages.select(F.struct(*keep).alias("_page"), host_of(F.col(url)).alias("host"),
                          path_of(F.col(url)).alias("path"))
                  .withColumn("_row", F.monotonically_increasing_id())
-                 .select("*", F.posexplode_outer(canonical_forms(F.col("host"), F.col("path"))).alias("_at", "_form"))
+                 .select("*", F.posexplode_outer(canonical_forms(F.col("host"), F.col("path"), most_labels, most_folders)).alias("_at", "_form"))
                  .withColumn("_hit", F.coalesce(may_be_listed, F.lit(False)))
                  .where("_hit or coalesce(_at, 0) = 0"))  # each page keeps one row at least
     none = F.concat(F.lit("no rule "), F.col("_row").cast("string"))  # spreads rows without a hit
