@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.texts import WordHashes, add_text_columns, mixed, text_bytes, words_of
@@ -121,14 +121,15 @@ def train(docs: DataFrame, folder: str, text: str, depth: int, least: int, ratio
     for length in range(2, depth + 2):
         before = shorter.select(F.col("key").alias("context"), F.col("n").alias("_all"))
         after = shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("_shorter"))
-        p = (F.col("n") - discount) / F.col("_all")
-        level = (spark.read.parquet(f"{folder}/runs{length}").join(before, "context").join(after, "suffix")
-                      .withColumn("_p", p).withColumn("_kept", p >= ratio * F.pow(F.lit(10.0), "_shorter")))
-        left = 1 - F.sum(F.pow(F.lit(10.0), "_shorter"))
-        rest = level.where("_kept").groupBy("context").agg(
-            F.log10((1 - F.sum("_p")) / F.greatest(left, F.lit(1e-12))).alias("_rest"))
+        # The join on the context comes last, so its rows already lie together for the sums over each context.
+        shorter_p, of_context = F.pow(F.lit(10.0), "_shorter"), Window.partitionBy("context")
+        kept_sum = lambda value: F.sum(F.when(F.col("_kept"), value)).over(of_context)
+        level = (spark.read.parquet(f"{folder}/runs{length}").join(after, "suffix").join(before, "context")
+                      .select("key", "context", "n", "_shorter", ((F.col("n") - discount) / F.col("_all")).alias("_p"))
+                      .withColumn("_kept", F.col("_p") >= ratio * shorter_p)
+                      .withColumn("_rest", F.log10((1 - kept_sum(F.col("_p"))) / F.greatest(1 - kept_sum(shorter_p), F.lit(1e-12)))))
         left_over = F.col("_shorter") + F.coalesce("_rest", none)
-        level.join(rest, "context", "left").select(
+        level.select(
             "key", "context", "n", "_rest", F.when(F.col("_kept"), F.log10("_p")).otherwise(left_over).alias("log_p"),
             F.when(F.col("_kept"), F.log10("_p") - left_over).otherwise(none).alias("weight")).write.parquet(
             f"{folder}/level{length}")
