@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -64,3 +65,22 @@ def test_versioned_table_replace(spark, tmp_dir):
     write_version(spark.range(5), root)
     assert len(list_versions(spark, root)) == 2
     assert read_latest(spark, root).count() == 5
+
+
+def test_fact_keys_by_hand(spark):
+    from martflow.operators.loads import resolve_fact_keys
+    day = dt.date(2024, 3, 5)
+    batches = spark.createDataFrame(
+        [(1, "n1", "P", day, dt.date(2024, 3, 1), "D", "R", 1, "E", "M", 4), (1, "n2", None, None, day, "?", None, None, "E", None, 5)],
+        "batch_no int, nro_pecosa string, codigo_siga string, fecha_pecosa date, fecha_creacion_registro date, cod_ue string, "
+        "ruc_proveedor string, es_refrigerado int, estrategia string, meta string, cantidad_despachada int")
+    table = lambda rows, columns: spark.createDataFrame(rows, columns)
+    got = resolve_fact_keys(
+        batches, table([(day,)], "fecha date"), table([(7, "P"), (8, "P"), (9, None)], "id_producto long, codigo_siga string"),
+        table([(3, "D")], "id_ubicacion long, codigo_destino string"), table([(5, "R")], "id_proveedor long, ruc_proveedor string"),
+        table([(1, "CARGA SECA"), (2, "REFRIGERADO")], "id_almacen long, condicion_frio string"),
+        table([(6, "E", "M"), (4, "E", None)], "id_estrategia long, estrategia string, meta string")).collect()
+    # The product has two members, so its row comes twice; a null goal finds no strategy.
+    assert sorted(map(tuple, got), key=repr) == [
+        (1, "n1", "P", 20240305, 7, 3, 5, 2, 6, 4, 4), (1, "n1", "P", 20240305, 8, 3, 5, 2, 6, 4, 4),
+        (1, "n2", None, None, None, None, None, 1, None, 5, None)]
