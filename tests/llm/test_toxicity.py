@@ -36,6 +36,15 @@ def test_toxicity_holds_on_unseen_texts(spark):
     assert toxicity.score_toxicity(odd.limit(0), model).count() == 0
 
 
+def test_as_many_toxic_as_ordinary_examples(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, text(rng, i % 2 == 0)) for i in range(900)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))
+    model = toxicity.train(docs, labels, F.col("doc_id") < 600)
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 600"), model).collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scored]) > 0.97
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(i, text(random.Random(i), False)) for i in range(30)], "doc_id long, text string")
     for labels in (docs.select("doc_id", F.lit(0).alias("toxic")), docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))):
