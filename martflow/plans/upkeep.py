@@ -62,10 +62,27 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- lines held back --------------------------------------------------------------
 
+#: Up to this many keys are broadcast; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Spares the wide lines joined with these keys a shuffle, unless there are very many keys."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The distinct lines; only those whose hash occurs again are shuffled and compared."""
+    hashed = lines.withColumn("_hash", F.xxhash64(*lines.columns))
+    repeated = broadcast_if_few(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    single, copies = (hashed.join(repeated, "_hash", how).select(*lines.columns) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.distinct())
+
+
 def checked_lines(lines: DataFrame, products: DataFrame, locations: DataFrame, strategies: DataFrame) -> DataFrame:
     """Distinct raw lines with ``reglas``, the rules that each one breaks in alphabetical order."""
     raw = lines.columns
-    rows = quality.with_amount_check(lines.distinct())
+    rows = quality.with_amount_check(distinct_lines(lines))
     rows = rows.select(F.struct(*raw).alias("_raw"), (F.abs("diferencia") > quality.TOLERANCE).alias("_importe"),
                        *[staging.clean_text(c).alias(c) for c in STAGED_COLUMNS])
     filled = [F.coalesce(F.col(c) != "", F.lit(False)).alias(f"_has_{c}") for c in CONVERTED]
@@ -74,7 +91,7 @@ def checked_lines(lines: DataFrame, products: DataFrame, locations: DataFrame, s
     for members, column, code in ((locations, "codigo_destino", "codigo_destino"),
                                   (strategies, "estrategias", "estrategia"), (products, "codigo_siga", "codigo_siga")):
         known = members.select(F.col(code).alias(f"_known_{column}")).where(F.col(code).isNotNull()).distinct()
-        rows = rows.join(known, F.col(column) == F.col(f"_known_{column}"), "left")
+        rows = rows.join(broadcast_if_few(known), F.col(column) == F.col(f"_known_{column}"), "left")
 
     def any_of(tests: list[Column]) -> Column:
         return F.greatest(*[F.coalesce(t, F.lit(False)) for t in tests])
@@ -92,9 +109,18 @@ def checked_lines(lines: DataFrame, products: DataFrame, locations: DataFrame, s
 
 
 def quarantine_lines(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store sound and quarantined lines apart, in one pass, and return both."""
+    """Store sound and quarantined lines apart, in one pass, and return both.
+
+    Each task keeps a file open for either kind, so that it need not sort its lines first.
+    """
     spark = checked.sparkSession
-    checked.withColumn("en_cuarentena", F.size("reglas") > 0).write.partitionBy("en_cuarentena").parquet(folder)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(2, int(before)))
+    try:
+        checked.withColumn("en_cuarentena", F.size("reglas") > 0).write.partitionBy("en_cuarentena").parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
     stored = spark.read.schema(checked.schema.add("en_cuarentena", "boolean")).parquet(folder)
     return (stored.where("not en_cuarentena").drop("reglas", "en_cuarentena"),
             stored.where("en_cuarentena").drop("en_cuarentena"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.plans import dashboard, logistics, upkeep
+from martflow.schema import RAW_COLUMNS
 from martflow.sources.tables import read_latest, read_table
 from tests.oracle import duck, rows_equal
 
@@ -39,3 +40,19 @@ def test_merging_members_twice_changes_nothing(spark, odd, tmp_dir):
     assert kept["products"].count() < dimensions["products"].count()
     twice = upkeep.merge_members(once, kept, f"{tmp_dir}/twice")
     assert once.exceptAll(twice.select(*once.columns)).isEmpty()
+
+
+def test_checking_lines_shuffles_only_copies(spark):
+    # Made-up lines: every cell holds the line's number, and the last line occurs twice.
+    numbers = spark.createDataFrame([(0,), (1,), (2,), (2,)], "n int")
+    lines = numbers.select(F.lit("f").alias("source_file"), F.col("n").alias("line_no"),
+                           *[F.col("n").cast("string").alias(c) for c in RAW_COLUMNS])
+    members = [numbers.select(F.col("n").cast("string").alias(c)).distinct() for c in ("codigo_siga", "codigo_destino", "estrategia")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        checked = upkeep.checked_lines(lines, *members)
+        assert sorted(r.line_no for r in checked.collect()) == [0, 1, 2]
+        assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
